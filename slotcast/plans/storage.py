@@ -26,6 +26,7 @@ from slotcast.sources.history import (
     write_version,
 )
 from slotcast.sources.tables import Tables
+from slotcast.streaming.ingest import append_daily, read_daily
 
 
 def land_raw_payloads(spark: SparkSession, base_dir: str, landing_dir: str | None = None) -> DataFrame:
@@ -69,13 +70,11 @@ def ingest_daily_forecasts(spark: SparkSession, base_dir: str, daily_path: str |
     out = run_dir(spark, "ingest_daily")
     daily_path = daily_path or f"{out}/daily"
     quarantine_path = quarantine_path or f"{out}/rejected"
-    decoded = _staged_decode(spark, I.earliest_landing(I.decode_daily(Tables(spark, base_dir).daily_pulls)),
-                             f"{out}/decoded")
-    (I.valid_rows(decoded, DAILY.fieldNames()).withColumn("slot_date", F.to_date("dates"))
-     .write.mode("append").partitionBy("slot_date").parquet(daily_path))
+    pulls = Tables(spark, base_dir).daily_pulls
+    decoded = _staged_decode(spark, I.earliest_landing(I.decode_daily(pulls)), f"{out}/decoded")
+    append_daily(I.valid_rows(decoded, DAILY.fieldNames()), daily_path)
     I.rejected(decoded).write.mode("append").parquet(quarantine_path)
-    schema = T.StructType([*DAILY.fields, T.StructField("slot_date", T.DateType())])
-    return spark.read.schema(schema).parquet(daily_path).select(*DAILY.fieldNames())
+    return read_daily(spark, daily_path).select(*DAILY.fieldNames())
 
 
 def load_history_from_csv(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:

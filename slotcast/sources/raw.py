@@ -17,8 +17,10 @@ from slotcast.schemas import PULLS
 # Microseconds and an explicit offset, so landed instants read back exactly.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
-LANDED = T.StructType([T.StructField("feed", T.StringType()),
-                       T.StructField("fetch_date", T.DateType()), *PULLS.fields])
+# Partition columns come last, where file sources put them.
+LANDED = T.StructType([*PULLS.fields, T.StructField("feed", T.StringType()),
+                       T.StructField("fetch_date", T.DateType())])
+LANDED_COLUMNS = ["feed", "fetch_date", *PULLS.fieldNames()]
 
 
 def landing_rows(pulls: DataFrame, feed: str) -> DataFrame:
@@ -43,5 +45,5 @@ def land_raw(pulls: DataFrame, path: str, feed: str) -> None:
 def read_landed(spark: SparkSession, path: str, feed: str | None = None) -> DataFrame:
     """Landed rows under `path`, with `feed` and `fetch_date` from the folder names."""
     df = (spark.read.schema(LANDED).option("timestampFormat", TIMESTAMP_FORMAT)
-          .option("basePath", path).json(path))
+          .option("basePath", path).json(path)).select(*LANDED_COLUMNS)
     return df if feed is None else df.where(F.col("feed") == feed)
