@@ -124,3 +124,9 @@ def location_catalogue(pulls: DataFrame) -> DataFrame:
         F.col("_c.timezone").alias("timezone"),
         "pulls",
     )
+
+
+def rejection_reasons_daily(rejected: DataFrame) -> DataFrame:
+    """Rejected pulls per UTC fetch day and reason."""
+    return rejected.groupBy(utc_date("fetched_at").alias("fetch_date"), "reason").agg(
+        F.count(F.lit(1)).alias("pulls"))

@@ -79,9 +79,9 @@ def outlook_report(history: DataFrame, user_detail: DataFrame, user_location: Da
 def reference_scope_report(history: DataFrame, user_detail: DataFrame, user_location: DataFrame,
                            locations: DataFrame, slots: Sequence[dt.datetime],
                            columns: Sequence[str], user_name: str, country: str) -> DataFrame:
-    """The original single-user query, reproduced exactly.
+    """A single user's report in the slot-time join-back scope.
 
-    The greatest retrieval_time per slot time is taken over the rows of the
+    Kept for compatibility with reports built this way before. The greatest retrieval_time per slot time is taken over the rows of the
     user's active locations in `country`, then joined back to the whole
     history on (dates, retrieval_time) alone. Rows of other locations that
     share the winning second leak in, and ties and repeated loads all appear.
@@ -218,3 +218,22 @@ def _day(value) -> dt.date:
     if isinstance(value, dt.date):
         return value
     return dt.date.fromisoformat(str(value))
+
+
+def report_freshness(history: DataFrame, subs: DataFrame, report_date, as_of,
+                     hours: Sequence[int] = TODAY_HOURS) -> DataFrame:
+    """How old the forecasts behind today's report are when it is built.
+
+    Per subscribed location with at least one of today's slots: how many slots
+    it has, and the oldest and newest retrieval time among their newest
+    vintages, with the age of the oldest in hours at `as_of`.
+    """
+    slots = today_slots(report_date, hours)
+    latest = latest_vintage(restrict_slots(history, slots), as_of=as_of)
+    wanted = latest.join(subs.select("location_id").distinct(), "location_id", "left_semi")
+    out = wanted.groupBy("location_id").agg(
+        F.count(F.lit(1)).alias("slots"),
+        F.min("retrieval_time").alias("oldest_retrieval"),
+        F.max("retrieval_time").alias("newest_retrieval"))
+    age = (ntz(as_of) - F.col("oldest_retrieval")).cast("decimal(24,6)").cast("double") / F.lit(3600.0)
+    return out.withColumn("max_age_hours", age)

@@ -107,9 +107,9 @@ def max_retrieval(history: DataFrame, keys: Sequence[str] = SLOT_KEY) -> DataFra
 
 def latest_by_join(history: DataFrame, maxima: DataFrame,
                    on: Sequence[str] = ("dates", "retrieval_time")) -> DataFrame:
-    """History rows whose `on` columns equal a row of `maxima`: the join-back
-    idiom of the original single-user queries. It keeps ties and copies and,
-    with the default key, ignores the location."""
+    """History rows whose `on` columns equal a row of `maxima`: the slot-time
+    join-back. It keeps ties and copies and, with the default key, ignores the
+    location, so rows of other locations retrieved in the same second join too."""
     on = list(on)
     m = maxima.select(*on).distinct()
     return history.join(m, on=on, how="left_semi").select(*history.columns)

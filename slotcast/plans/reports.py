@@ -46,7 +46,7 @@ def today_report_all_slots(spark: SparkSession, base_dir: str, report_date=REPOR
 def today_report_reference_scope(spark: SparkSession, base_dir: str, report_date=REPORT_DATE,
                                  user_name: str = "Minh",
                                  country: str = "Viet Nam") -> DataFrame:
-    """The original single-user today query, leaks and ties included."""
+    """Single-user today query in the slot-time join-back scope, leaks and ties included."""
     return R.today_report_reference(*_dims(Tables(spark, base_dir)), report_date,
                                     user_name=user_name, country=country)
 
@@ -54,7 +54,7 @@ def today_report_reference_scope(spark: SparkSession, base_dir: str, report_date
 def outlook_report_reference_scope(spark: SparkSession, base_dir: str, report_date=REPORT_DATE,
                                    user_name: str = "Minh",
                                    country: str = "Viet Nam") -> DataFrame:
-    """The original single-user outlook query, leaks and ties included."""
+    """Single-user outlook query in the slot-time join-back scope, leaks and ties included."""
     return R.outlook_report_reference(*_dims(Tables(spark, base_dir)), report_date,
                                       user_name=user_name, country=country)
 
@@ -115,3 +115,11 @@ def backfill_today_reports(spark: SparkSession, base_dir: str,
     t = Tables(spark, base_dir)
     subs = subscriptions(t.users, t.user_locations, t.locations)
     return R.backfill_today(t.history, subs, first_day, last_day)
+
+
+def report_freshness(spark: SparkSession, base_dir: str, report_date=REPORT_DATE,
+                     as_of=AS_OF) -> DataFrame:
+    """Age of the newest vintages behind today's report, per subscribed location."""
+    t = Tables(spark, base_dir)
+    subs = subscriptions(t.users, t.user_locations, t.locations)
+    return R.report_freshness(t.history, subs, report_date, as_of)

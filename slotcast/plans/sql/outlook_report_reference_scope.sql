@@ -1,4 +1,4 @@
--- The original single-user outlook query: max retrieval per 07:00 slot over the user's locations, joined back on time alone.
+-- Single-user outlook report, slot-time join-back scope: max retrieval per 07:00 slot over the user's locations, joined back on time alone.
 WITH mine AS (
     SELECT h.dates, max(h.retrieval_time) AS m
     FROM forecast_history h

@@ -1,4 +1,4 @@
-"""Newest-vintage rules, the original join-back idiom, and their laws."""
+"""Newest-vintage rules, the slot-time join-back, and their laws."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ def test_other_locations_never_compete(spark):
             history_row(2, t("2024-03-10 07:00"), t("2024-03-10 01:00"), 20)]
     assert _keyset(latest_vintage(history(spark, rows))) == [
         (1, t("2024-03-10 07:00"), 10), (2, t("2024-03-10 07:00"), 20)]
-    # The original idiom keeps both for the slot time, whatever the location.
+    # The slot-time join-back keeps both, whatever the location.
     assert len(join_back_latest(history(spark, rows)).collect()) == 2
 
 
