@@ -80,13 +80,25 @@ def distinct_vintages(history: DataFrame) -> DataFrame:
     return history.dropDuplicates(ROW_KEY)
 
 
+def by_slot(history: DataFrame) -> DataFrame:
+    """History hash-partitioned on the slot key.
+
+    That partitioning also satisfies any grouping or window on a superset of
+    the slot key, such as the row key, so the copy removal and the per-slot
+    windows that follow need no further shuffle.
+    """
+    return history.repartition(*SLOT_KEY)
+
+
 def with_newest(history: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Distinct vintages, each carrying the newest vintage of its slot.
 
     Adds `is_newest` and `newest_<c>` for every name in `columns`. One shuffle
     on the slot key serves both the copy removal and the window.
     """
-    rows = distinct_vintages(history)
+    rows = by_slot(history)
+    copy = Window.partitionBy(*ROW_KEY).orderBy("retrieval_time")
+    rows = rows.withColumn("_copy", F.row_number().over(copy)).where("_copy = 1").drop("_copy")
     w = Window.partitionBy(*SLOT_KEY)
     newest = F.max_by(F.struct(*[F.col(c) for c in columns], F.col("pull_id").alias("_pid")),
                       F.struct("retrieval_time", "pull_id")).over(w)
@@ -124,7 +136,7 @@ def join_back_latest(history: DataFrame) -> DataFrame:
 
 def vintage_sequence(history: DataFrame) -> DataFrame:
     """Every distinct vintage numbered 1.. in retrieval order within its slot."""
-    rows = distinct_vintages(history).select(*ROW_KEY, "retrieval_time", "temperature")
+    rows = distinct_vintages(by_slot(history.select(*ROW_KEY, "retrieval_time", "temperature")))
     order = Window.partitionBy(*SLOT_KEY).orderBy("retrieval_time", "pull_id")
     whole = Window.partitionBy(*SLOT_KEY)
     out = (rows.withColumn("vintage", F.row_number().over(order).cast("int"))
