@@ -1,0 +1,19 @@
+"""Partitioning helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """At least one partition per core before CPU-heavy narrow work.
+
+    A large input already arrives in many splits and is returned unchanged; a
+    small one stored as a single file (one task) is spread round-robin, so
+    decoding its rows uses every core. The split count is known from planning
+    alone; no job runs.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

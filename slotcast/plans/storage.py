@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from slotcast.operators import ingest as I
+from slotcast.operators.partitioning import spread
 from slotcast.operators.maintenance import compact, merge_current, unseen_rows
 from slotcast.operators.vintages import latest_vintage
 from slotcast.plans import reports
@@ -48,7 +49,7 @@ def ingest_3h(spark: SparkSession, pulls: DataFrame, history_path: str, quaranti
               staging: str) -> None:
     """Decode landed 3-hourly pulls, append valid rows to history and rejected
     pulls, with reasons, to the quarantine table."""
-    decoded = _staged_decode(spark, I.earliest_landing(I.decode_3h(pulls)), staging)
+    decoded = _staged_decode(spark, I.earliest_landing(I.decode_3h(spread(pulls))), staging)
     append_history(I.valid_rows(decoded, HISTORY_COLUMNS), history_path)
     I.rejected(decoded).write.mode("append").parquet(quarantine_path)
 
@@ -71,7 +72,7 @@ def ingest_daily_forecasts(spark: SparkSession, base_dir: str, daily_path: str |
     daily_path = daily_path or f"{out}/daily"
     quarantine_path = quarantine_path or f"{out}/rejected"
     pulls = Tables(spark, base_dir).daily_pulls
-    decoded = _staged_decode(spark, I.earliest_landing(I.decode_daily(pulls)), f"{out}/decoded")
+    decoded = _staged_decode(spark, I.earliest_landing(I.decode_daily(spread(pulls))), f"{out}/decoded")
     append_daily(I.valid_rows(decoded, DAILY.fieldNames()), daily_path)
     I.rejected(decoded).write.mode("append").parquet(quarantine_path)
     return read_daily(spark, daily_path).select(*DAILY.fieldNames())
@@ -96,7 +97,7 @@ def compact_history(spark: SparkSession, base_dir: str, table_dir: str | None =
 def append_new_pulls(spark: SparkSession, history_path: str, pulls: DataFrame,
                      quarantine_path: str, staging: str) -> None:
     """Append to history only the pulls whose pull_id it does not hold yet."""
-    decoded = _staged_decode(spark, I.earliest_landing(I.decode_3h(pulls)), staging)
+    decoded = _staged_decode(spark, I.earliest_landing(I.decode_3h(spread(pulls))), staging)
     new_rows = I.valid_rows(decoded, HISTORY_COLUMNS)
     fresh = unseen_rows(new_rows, read_history(spark, history_path))
     staged = f"{staging}_fresh"
