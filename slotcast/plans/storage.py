@@ -13,21 +13,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from slotcast.operators import ingest as I
-from slotcast.operators.partitioning import spread
 from slotcast.operators.maintenance import compact, merge_current, unseen_rows
+from slotcast.operators.partitioning import spread
 from slotcast.operators.vintages import latest_vintage
 from slotcast.plans import reports
 from slotcast.plans.session import run_dir
 from slotcast.schemas import DAILY, HISTORY_COLUMNS
 from slotcast.sources import csvio, raw
 from slotcast.sources.history import (
+    append_daily,
     append_history,
     read_current,
+    read_daily,
     read_history,
     write_version,
 )
 from slotcast.sources.tables import Tables
-from slotcast.streaming.ingest import append_daily, read_daily
 
 
 def land_raw_payloads(spark: SparkSession, base_dir: str, landing_dir: str | None = None) -> DataFrame:

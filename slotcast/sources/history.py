@@ -1,4 +1,4 @@
-"""The forecast history table and versioned rewrites of derived tables.
+"""The forecast history and clean daily tables, and versioned rewrites.
 
 History is append-only Parquet partitioned by `slot_date`, the local date of
 the slot, so report queries read only the days they need. Tables that are
@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from slotcast.schemas import HISTORY, HISTORY_COLUMNS
+from slotcast.schemas import DAILY, HISTORY, HISTORY_COLUMNS
 
 PARTITION = "slot_date"
 HISTORY_TABLE = T.StructType([*HISTORY.fields, T.StructField(PARTITION, T.DateType())])
+DAILY_TABLE = T.StructType([*DAILY.fields, T.StructField(PARTITION, T.DateType())])
 
 
 def with_slot_date(rows: DataFrame) -> DataFrame:
@@ -42,6 +43,17 @@ def read_history(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.schema(HISTORY_TABLE).parquet(table_path)
 
 
+def append_daily(rows: DataFrame, path: str) -> None:
+    """Append clean daily rows, partitioned by slot date."""
+    (rows.select(*DAILY.fieldNames()).withColumn(PARTITION, F.to_date("dates"))
+     .hint("rebalance", PARTITION).write.mode("append").partitionBy(PARTITION).parquet(path))
+
+
+def read_daily(spark: SparkSession, path: str) -> DataFrame:
+    """The clean daily table with its `slot_date` partition column."""
+    return spark.read.schema(DAILY_TABLE).parquet(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

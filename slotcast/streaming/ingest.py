@@ -25,14 +25,13 @@ from pyspark.sql.streaming import StreamingQuery
 from slotcast.functions.time import utc_date
 from slotcast.operators import ingest as I
 from slotcast.schemas import DAILY, HISTORY_COLUMNS, REJECTED
-from slotcast.sources.history import append_history, read_history
+from slotcast.sources.history import append_daily, append_history, read_daily, read_history
 from slotcast.schemas import PULLS
 from slotcast.sources.raw import TIMESTAMP_FORMAT
 
 # One feed's landing folder: the fetch date is its only partition column.
 FEED_LANDED = T.StructType([*PULLS.fields, T.StructField("fetch_date", T.DateType())])
 
-DAILY_TABLE = T.StructType([*DAILY.fields, T.StructField("slot_date", T.DateType())])
 
 
 def landed_stream(spark: SparkSession, landing_dir: str, feed: str,
@@ -50,17 +49,6 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def append_daily(rows: DataFrame, path: str) -> None:
-    """Append clean daily rows, partitioned by slot date."""
-    (rows.select(*DAILY.fieldNames()).withColumn("slot_date", F.to_date("dates"))
-     .write.mode("append").partitionBy("slot_date").parquet(path))
-
-
-def read_daily(spark: SparkSession, path: str) -> DataFrame:
-    """The clean daily table with its `slot_date` partition column."""
-    return spark.read.schema(DAILY_TABLE).parquet(path)
-
-
 class _Feed:
     def __init__(self, decode, reader, writer, columns, days_ahead: int):
         self.decode, self.reader, self.writer = decode, reader, writer
