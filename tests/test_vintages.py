@@ -71,3 +71,13 @@ def test_laws_of_latest_vintage(spark, spec):
     ties = latest_vintage(h, ties="all")
     best = ties.groupBy("location_id", "dates").agg({"pull_id": "max"}).collect()
     assert sorted((r[0], r[1], r[2]) for r in best) == _keyset(latest_vintage(h))
+
+
+def test_all_ties_equal_the_join_back_keyed_by_location(spark, sf001):
+    from slotcast.operators.vintages import latest_by_join, max_retrieval
+    from slotcast.sources.tables import Tables
+    h = Tables(spark, sf001).history
+    maxima = max_retrieval(h).withColumnRenamed("max_retrieval_time", "retrieval_time")
+    joined = latest_by_join(h, maxima, on=["location_id", "dates", "retrieval_time"]).distinct()
+    assert sorted(map(tuple, joined.collect())) == sorted(
+        map(tuple, latest_vintage(h, ties="all").collect()))
