@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from slotcast.functions.text import title_case
 from slotcast.functions.time import seconds_between
-from slotcast.operators.vintages import SLOT_KEY, distinct_vintages, with_newest
+from slotcast.operators.vintages import SLOT_KEY, by_slot, distinct_vintages, with_newest
 
 def lead_hours(slot: str = "dates", retrieved: str = "retrieval_time"):
     """Hours from retrieval to the slot, with fractions."""
@@ -22,7 +22,7 @@ def lead_hours(slot: str = "dates", retrieved: str = "retrieval_time"):
 def forecast_revisions(history: DataFrame) -> DataFrame:
     """First and newest temperature of every slot forecast by at least two pulls."""
     order = F.struct("retrieval_time", "pull_id")
-    agg = distinct_vintages(history).groupBy(*SLOT_KEY).agg(
+    agg = distinct_vintages(by_slot(history)).groupBy(*SLOT_KEY).agg(
         F.count(F.lit(1)).alias("vintages"),
         F.min("retrieval_time").alias("first_retrieval"),
         F.max("retrieval_time").alias("last_retrieval"),
