@@ -7,10 +7,13 @@ functions, so they stay inside whole-stage code generation.
 from slotcast.functions.json import decode, first_condition, is_json_object, rain_or_zero, unwrap
 from slotcast.functions.text import escape_html, title_case
 from slotcast.functions.time import (
+    as_day,
+    as_second,
     epoch_to_local,
     horizon,
     local_wall_time,
     outlook_slots,
+    parse_wall_time,
     today_slots,
     utc_date,
     utc_wall_time,
@@ -18,6 +21,7 @@ from slotcast.functions.time import (
 from slotcast.functions.units import celsius, kilometres, percent
 
 __all__ = [
+    "as_day", "as_second", "parse_wall_time",
     "celsius", "decode", "epoch_to_local", "escape_html", "first_condition", "horizon",
     "is_json_object", "kilometres", "local_wall_time", "outlook_slots", "percent",
     "rain_or_zero", "title_case", "today_slots", "unwrap", "utc_date", "utc_wall_time",

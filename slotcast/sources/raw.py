@@ -42,6 +42,16 @@ def land_raw(pulls: DataFrame, path: str, feed: str) -> None:
      .option("compression", "gzip").json(path))
 
 
+def read_payload_files(spark: SparkSession, path: str) -> DataFrame:
+    """Response files that each hold one whole payload, as (path, body) rows.
+
+    Each file is read whole, so a payload spread over several lines stays one
+    body; decode it with the ingest operators like any landed body.
+    """
+    return (spark.read.text(path, wholetext=True)
+            .select(F.input_file_name().alias("path"), F.col("value").alias("body")))
+
+
 def read_landed(spark: SparkSession, path: str, feed: str | None = None) -> DataFrame:
     """Landed rows under `path`, with `feed` and `fetch_date` from the folder names."""
     df = (spark.read.schema(LANDED).option("timestampFormat", TIMESTAMP_FORMAT)

@@ -78,3 +78,14 @@ def test_unwrap_accepts_both_encodings(spark):
     df = spark.createDataFrame([(inner,), ('"{\\"a\\": 1}"',)], "s string")
     got = [r[0] for r in df.select(F.get_json_object(unwrap("s"), "$.a")).collect()]
     assert got == ["1", "1"]
+
+
+def test_day_and_second_text_and_unpadded_hours(spark):
+    from slotcast.functions import as_day, as_second, parse_wall_time
+    df = spark.createDataFrame([("2024-01-20 7:00:00",), ("2024-01-20 16:05:09",), ("soon",)],
+                               "s string")
+    got = df.select(parse_wall_time("s").alias("t")).select(
+        "t", as_day("t"), as_second("t")).collect()
+    assert got[0][0] == dt.datetime(2024, 1, 20, 7) and got[0][2] == "2024-01-20 07:00:00"
+    assert got[1][1] == "2024-01-20" and got[1][2] == "2024-01-20 16:05:09"
+    assert got[2][0] is None

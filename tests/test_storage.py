@@ -115,3 +115,21 @@ def test_upsert_equals_newest_of_all_candidates(spark, sf001, out):
     got = storage.upsert_current_forecasts(spark, sf001, f"{out}/c")
     cands = compact(t_.history).unionByName(unseen_rows(I.ingest_3h(t_.pulls)[0], t_.history))
     assert _bag(got) == _bag(latest_vintage(cands).select(*HISTORY_COLUMNS))
+
+
+def test_whole_payload_files_decode_like_landed_bodies(spark, sf0001, out):
+    import json
+    t_ = Tables(spark, sf0001)
+    row = t_.pulls.where("status = 200").orderBy("pull_id").first()
+    os.makedirs(out)
+    with open(f"{out}/payload.json", "w") as f:
+        # Pretty-printed over many lines, as a saved response file may be.
+        json.dump(json.loads(row.body), f, indent=2)
+    files = raw.read_payload_files(spark, out)
+    assert files.count() == 1
+    rows = files.select(F.lit(row.pull_id).alias("pull_id"), F.lit(row.location_id).alias(
+        "location_id"), F.lit(row.fetched_at).alias("fetched_at"),
+        F.lit(row.landed_at).alias("landed_at"), F.lit(200).alias("status"), "body")
+    got = I.ingest_3h(rows)[0]
+    want = I.ingest_3h(t_.pulls.where(F.col("pull_id") == row.pull_id))[0]
+    assert _bag(got) == _bag(want)
