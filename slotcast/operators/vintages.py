@@ -70,8 +70,10 @@ def latest_vintage(history: DataFrame, as_of: dt.datetime | str | None = None,
         return h.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select(*cols)
     if ties == "all":
         w = Window.partitionBy(*SLOT_KEY).orderBy(F.col("retrieval_time").desc())
-        tied = h.withColumn("_rk", F.rank().over(w)).where("_rk = 1").select(*cols)
-        return tied.dropDuplicates(ROW_KEY)
+        tied = h.withColumn("_rk", F.rank().over(w)).where("_rk = 1")
+        # Copies of a tied pull: keep one, on the partitioning the rank already used.
+        copy = Window.partitionBy(*ROW_KEY).orderBy("retrieval_time")
+        return tied.withColumn("_c", F.row_number().over(copy)).where("_c = 1").select(*cols)
     raise ValueError(f"ties must be 'one' or 'all', not {ties!r}")
 
 
