@@ -237,3 +237,17 @@ def report_freshness(history: DataFrame, subs: DataFrame, report_date, as_of,
         F.max("retrieval_time").alias("newest_retrieval"))
     age = (ntz(as_of) - F.col("oldest_retrieval")).cast("decimal(24,6)").cast("double") / F.lit(3600.0)
     return out.withColumn("max_age_hours", age)
+
+
+def daily_feed_outlook(daily: DataFrame, subs: DataFrame, report_date, as_of=None,
+                       days: int = 5) -> DataFrame:
+    """The outlook from the daily feed: per subscription and local day of the
+    horizon, the newest daily row retrieved by `as_of`."""
+    rows = retrieved_by(daily, as_of).withColumn("day", F.to_date("dates"))
+    rows = rows.where(F.col("day").isin(horizon(report_date, days)))
+    w = Window.partitionBy("location_id", "day").orderBy(
+        F.col("retrieval_time").desc(), F.col("pull_id").desc())
+    latest = rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select(
+        "location_id", "day", "temperature_day", "temperature_night", "humidity", "wind",
+        "weather_description", "pop", "retrieval_time")
+    return subs.join(latest, "location_id").select("user_id", *latest.columns)

@@ -146,3 +146,23 @@ def vintage_sequence(history: DataFrame) -> DataFrame:
     return out.withColumn("is_newest", F.col("vintage") == F.col("vintages")).select(
         "location_id", "dates", "pull_id", "retrieval_time", "temperature",
         "vintage", "vintages", "is_newest")
+
+
+def vintage_changes(history: DataFrame, since, until) -> DataFrame:
+    """Slots whose newest vintage at `until` differs from the one at `since`.
+
+    One row per changed slot: `previous_pull_id` (null for a slot first
+    forecast in between) and the newest row's pull_id, retrieval_time and
+    temperature. One aggregation over the rows retrieved by `until` finds both
+    states: the newest row overall and the newest row retrieved by `since`.
+    """
+    order = F.struct("retrieval_time", "pull_id")
+    early = F.col("retrieval_time") <= ntz(since)
+    agg = retrieved_by(history, until).groupBy(*SLOT_KEY).agg(
+        F.max_by(F.struct("pull_id", "retrieval_time", "temperature"), order).alias("_new"),
+        F.max_by(F.when(early, F.col("pull_id")), F.when(early, order)).alias("_old"))
+    changed = agg.where(F.col("_old").isNull() | (F.col("_old") != F.col("_new.pull_id")))
+    return changed.select(*SLOT_KEY, F.col("_old").alias("previous_pull_id"),
+                          F.col("_new.pull_id").alias("pull_id"),
+                          F.col("_new.retrieval_time").alias("retrieval_time"),
+                          F.col("_new.temperature").alias("temperature"))

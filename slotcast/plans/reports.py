@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotcast.operators import reports as R
 from slotcast.operators import vintages as V
+from slotcast.operators.ingest import ingest_daily
 from slotcast.operators.subscriptions import active_subscriptions as _active, subscriptions
 from slotcast.plans.session import AS_OF, REPORT_DATE
 from slotcast.sources.tables import Tables
@@ -123,3 +124,11 @@ def report_freshness(spark: SparkSession, base_dir: str, report_date=REPORT_DATE
     t = Tables(spark, base_dir)
     subs = subscriptions(t.users, t.user_locations, t.locations)
     return R.report_freshness(t.history, subs, report_date, as_of)
+
+
+def daily_feed_outlook(spark: SparkSession, base_dir: str, report_date=REPORT_DATE,
+                       as_of=AS_OF) -> DataFrame:
+    """Five-day outlook per subscriber from the daily feed's newest rows."""
+    t = Tables(spark, base_dir)
+    subs = subscriptions(t.users, t.user_locations, t.locations)
+    return R.daily_feed_outlook(ingest_daily(t.daily_pulls)[0], subs, report_date, as_of=as_of)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from slotcast.operators import vintages as V
@@ -37,3 +39,9 @@ def join_back_latest_reference(spark: SparkSession, base_dir: str) -> DataFrame:
 def vintage_sequence(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every distinct vintage of a slot numbered in retrieval order."""
     return V.vintage_sequence(Tables(spark, base_dir).history)
+
+
+def vintage_changes(spark: SparkSession, base_dir: str,
+                    since=dt.datetime(2024, 3, 10, 6, 0, 0), until=AS_OF) -> DataFrame:
+    """Slots whose newest vintage changed between two moments, to resend only those."""
+    return V.vintage_changes(Tables(spark, base_dir).history, since, until)
