@@ -5,15 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+def _size_estimate(df: DataFrame) -> int:
+    """The optimizer's size estimate of `df` in bytes (planning only, no job)."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
     """At least one partition per core before CPU-heavy narrow work.
 
-    A large input already arrives in many splits and is returned unchanged; a
-    small one stored as a single file (one task) is spread round-robin, so
-    decoding its rows uses every core. The split count is known from planning
-    alone; no job runs.
+    An input smaller than one scan split per core (one small file arrives as a
+    single task) is spread round-robin, so decoding its rows uses every core.
+    Larger inputs, and inputs whose size the optimizer cannot estimate,
+    already arrive in many splits and are returned unchanged.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
+    spark = df.sparkSession
+    cores = partitions or spark.sparkContext.defaultParallelism
+    split = int(spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes())
+    if _size_estimate(df) < split * cores:
+        return df.repartition(cores)
     return df
