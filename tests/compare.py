@@ -1,4 +1,4 @@
-"""Multiset comparison of Spark rows against reference rows."""
+"""Multiset comparison of Spark rows against expected rows from DuckDB."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ TABLES = ["forecast_history", "forecast_pulls", "daily_pulls", "locations", "use
 
 
 def duck(base_dir: str, sql: str):
-    """Run reference SQL with the tables of `base_dir` registered as views."""
+    """Run SQL in DuckDB with the tables of `base_dir` registered as views."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:

@@ -1,7 +1,7 @@
 """Shared fixtures: one Spark session for the whole run and the test-data folder.
 
 The session runs in a zone with daylight saving, so any result that leaked
-the session time zone would differ from the zone-free reference answers.
+the session time zone would differ from the zone-free expected answers.
 """
 
 from __future__ import annotations
