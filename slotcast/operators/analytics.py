@@ -149,3 +149,21 @@ def condition_catalogue(history: DataFrame) -> DataFrame:
     return counts.select("weather_description",
                          title_case("weather_description").alias("display"), "occurrences")
 
+
+
+def forecast_skill_by_location(history: DataFrame) -> DataFrame:
+    """lead_time_error per location: earlier vintages against the newest of the
+    same slot, per location and lead day, to find where forecasts drift most."""
+    rows = with_newest(history, ["temperature"])
+    lead = lead_hours()
+    pairs = rows.where(~F.col("is_newest") & (lead >= 0)
+                       & F.col("temperature").isNotNull()
+                       & F.col("newest_temperature").isNotNull())
+    err = F.col("temperature") - F.col("newest_temperature")
+    return pairs.groupBy(
+        "location_id", F.floor(lead / F.lit(24.0)).cast("int").alias("lead_day")
+    ).agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.avg(F.abs(err)).alias("mean_abs_error"),
+        F.avg(err).alias("bias"),
+    )

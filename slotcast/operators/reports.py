@@ -25,6 +25,7 @@ from slotcast.operators.vintages import (
     restrict_days,
     restrict_slots,
     retrieved_by,
+    vintage_changes,
 )
 from slotcast.schemas import OUTLOOK_COLUMNS, TODAY_COLUMNS
 
@@ -251,3 +252,15 @@ def daily_feed_outlook(daily: DataFrame, subs: DataFrame, report_date, as_of=Non
         "location_id", "day", "temperature_day", "temperature_night", "humidity", "wind",
         "weather_description", "pop", "retrieval_time")
     return subs.join(latest, "location_id").select("user_id", *latest.columns)
+
+
+def changes_to_resend(history: DataFrame, subs: DataFrame, report_date, since, until,
+                      hours: Sequence[int] = TODAY_HOURS) -> DataFrame:
+    """Subscriptions whose today report differs between `since` and `until`:
+    the number of today's fixed slots whose newest vintage changed."""
+    changed = vintage_changes(restrict_slots(history, today_slots(report_date, hours)),
+                              since, until)
+    per_location = changed.groupBy("location_id").agg(
+        F.count(F.lit(1)).cast("int").alias("changed_slots"))
+    return subs.join(per_location, "location_id").select("user_id", "location_id",
+                                                         "changed_slots")

@@ -75,3 +75,8 @@ def approx_subscribers_per_country(spark: SparkSession, base_dir: str,
     subs = active_subscriptions(t.users, t.user_locations, t.locations)
     return subs.groupBy("country").agg(
         F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_users"))
+
+
+def forecast_skill_by_location(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean absolute error and bias of earlier vintages per location and lead day."""
+    return A.forecast_skill_by_location(Tables(spark, base_dir).history)

@@ -132,3 +132,12 @@ def daily_feed_outlook(spark: SparkSession, base_dir: str, report_date=REPORT_DA
     t = Tables(spark, base_dir)
     subs = subscriptions(t.users, t.user_locations, t.locations)
     return R.daily_feed_outlook(ingest_daily(t.daily_pulls)[0], subs, report_date, as_of=as_of)
+
+
+def subscriber_changes_to_resend(spark: SparkSession, base_dir: str, report_date=REPORT_DATE,
+                                 since=dt.datetime(2024, 3, 10, 6, 0, 0),
+                                 until=AS_OF) -> DataFrame:
+    """Subscriptions whose today report changed between two moments, to resend."""
+    t = Tables(spark, base_dir)
+    subs = subscriptions(t.users, t.user_locations, t.locations)
+    return R.changes_to_resend(t.history, subs, report_date, since, until)
