@@ -264,3 +264,19 @@ def changes_to_resend(history: DataFrame, subs: DataFrame, report_date, since, u
         F.count(F.lit(1)).cast("int").alias("changed_slots"))
     return subs.join(per_location, "location_id").select("user_id", "location_id",
                                                          "changed_slots")
+
+
+def outlook_nearest_slot(history: DataFrame, subs: DataFrame, report_date, as_of=None,
+                         days: int = 5, hour: int = 7) -> DataFrame:
+    """The outlook for every zone: per subscription and day of the horizon, the
+    newest vintage of the slot nearest to `hour` o'clock local time (the
+    earlier one on a tie), so locations off the 3-hour grid get a forecast too."""
+    latest = latest_vintage(restrict_days(history, horizon(report_date, days)), as_of=as_of)
+    seconds = F.hour("dates") * 3600 + F.minute("dates") * 60 + F.second("dates")
+    distance = F.abs(seconds - F.lit(hour * 3600))
+    w = Window.partitionBy("location_id", "day").orderBy(distance, F.col("dates"))
+    picked = (latest.withColumn("day", F.to_date("dates"))
+              .withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
+              .select("location_id", "day", *OUTLOOK_COLUMNS))
+    return subs.join(picked, "location_id").select("user_id", "location_id", "day",
+                                                   *OUTLOOK_COLUMNS)

@@ -141,3 +141,11 @@ def subscriber_changes_to_resend(spark: SparkSession, base_dir: str, report_date
     t = Tables(spark, base_dir)
     subs = subscriptions(t.users, t.user_locations, t.locations)
     return R.changes_to_resend(t.history, subs, report_date, since, until)
+
+
+def outlook_report_nearest_slot(spark: SparkSession, base_dir: str, report_date=REPORT_DATE,
+                                as_of=AS_OF) -> DataFrame:
+    """Outlook per subscriber from each day's slot nearest 07:00, for every zone."""
+    t = Tables(spark, base_dir)
+    subs = subscriptions(t.users, t.user_locations, t.locations)
+    return R.outlook_nearest_slot(t.history, subs, report_date, as_of=as_of)

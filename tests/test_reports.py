@@ -85,3 +85,14 @@ def test_outlook_takes_seven_o_clock_of_five_days_and_a_gap_stays_a_gap(spark):
     subs = links.select("user_id", "location_id")
     wide = R.pivot_outlook(history(spark, h), subs, DAY).first()
     assert wide.d2 is None and wide.d0 == wide.d1 == 290.0
+
+
+def test_nearest_slot_outlook_serves_zones_off_the_grid(spark):
+    at = t("2024-03-10 01:00")
+    h = [history_row(10, t("2024-03-10 05:00"), at, 1), history_row(10, t("2024-03-10 08:00"), at, 2),
+         history_row(10, t("2024-03-11 05:30"), at, 3), history_row(10, t("2024-03-11 08:30"), at, 4)]
+    users, links, locs = _dims(spark, [(1, 10, 1)], [(10, "Viet Nam")])
+    subs = links.select("user_id", "location_id")
+    assert R.outlook_report(history(spark, h), users, links, locs, DAY).count() == 0
+    got = R.outlook_nearest_slot(history(spark, h), subs, DAY).orderBy("day").collect()
+    assert [r.dates for r in got] == [t("2024-03-10 08:00"), t("2024-03-11 05:30")]
