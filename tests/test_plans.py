@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from slotcast.plans import analytics, reports
 
 
@@ -45,3 +47,26 @@ def test_reports_prune_slot_date_partitions(spark, sf001, scratch):
     got = R.today_report(h, t.users, t.user_locations, t.locations, "2024-03-10",
                          as_of="2024-03-10 12:00:00").collect()
     assert got == reports.today_report(spark, sf001).collect()
+
+
+def _read_only_jobs():
+    import inspect
+
+    from slotcast.plans import audits, feeds, vintages
+    out = []
+    for module in (reports, vintages, analytics, audits, feeds):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            params = list(inspect.signature(fn).parameters)
+            if fn.__module__ == module.__name__ and params[:2] == ["spark", "base_dir"]:
+                out.append((module.__name__.rsplit(".", 1)[1], name))
+    return sorted(out)
+
+
+@pytest.mark.parametrize("module,name", _read_only_jobs())
+def test_no_python_and_no_cross_joins(spark, sf001, module, name):
+    import importlib
+    fn = getattr(importlib.import_module(f"slotcast.plans.{module}"), name)
+    plan = _plan(fn(spark, sf001))
+    for bad in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "CartesianProduct",
+                "BroadcastNestedLoopJoin"):
+        assert bad not in plan, (name, bad)
