@@ -11,7 +11,7 @@ parsed AS (
                 THEN txt::JSON END AS j
     FROM texts x
 ),
-judged AS (
+checked AS (
     SELECT p.*,
         CASE WHEN status IS NULL THEN 'no_response'
              WHEN status <> 200 THEN 'http_status'
@@ -39,4 +39,4 @@ judged AS (
         END AS reason
     FROM parsed p
 )
-SELECT pull_id, location_id, fetched_at, landed_at, status, reason FROM judged WHERE reason IS NOT NULL
+SELECT pull_id, location_id, fetched_at, landed_at, status, reason FROM checked WHERE reason IS NOT NULL
