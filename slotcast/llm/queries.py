@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotcast.llm import mixing, sharding, tokens
+from slotcast.llm import mixing, near_duplicates, sharding, tokens
 from slotcast.sources.tables import read_table
 
 SHARDS = 8
@@ -44,3 +44,9 @@ def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     return mixing.mixed(docs.select("doc_id", "source", "text"), F.col("source"),
                         mixing.word_count(F.col("text"))).select(
         "doc_id", "size", "source_size", "target", "taken")
+
+
+def document_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's group of near duplicates and whether it stands for the group."""
+    return (near_duplicates.near_duplicates(read_table(spark, base_dir, "documents"))
+            .withColumnRenamed("id", "doc_id"))
