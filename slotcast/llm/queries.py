@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotcast.llm import mixing, near_duplicates, sharding, tokens
+from slotcast.llm import contamination, mixing, near_duplicates, sharding, tokens
 from slotcast.sources.tables import read_table
 
 SHARDS = 8
@@ -50,3 +50,9 @@ def document_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's group of near duplicates and whether it stands for the group."""
     return (near_duplicates.near_duplicates(read_table(spark, base_dir, "documents"))
             .withColumnRenamed("id", "doc_id"))
+
+
+def document_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of every document is benchmark text, and from which items."""
+    return contamination.contamination(read_table(spark, base_dir, "documents"),
+                                       read_table(spark, base_dir, "benchmark"))
