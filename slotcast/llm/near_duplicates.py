@@ -156,9 +156,9 @@ def _rare_pairs(unsettled: DataFrame) -> DataFrame:
     """
     spark = unsettled.sparkSession
     counts = np.zeros(COUNTERS, dtype=np.int64)
-    for slot, n in (unsettled.select("text").mapInArrow(_counted, "slot long, n long")
-                    .groupBy("slot").agg(F.sum("n")).toPandas().itertuples(index=False)):
-        counts[slot] = n
+    totals = (unsettled.select("text").mapInArrow(_counted, "slot long, n long")
+              .groupBy("slot").agg(F.sum("n").alias("n")).toArrow())
+    counts[totals["slot"].to_numpy()] = totals["n"].to_numpy()
     common = spark.sparkContext.broadcast(counts)
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
