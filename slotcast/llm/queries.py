@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotcast.llm import contamination, mixing, near_duplicates, sharding, tokens
+from slotcast.llm import contamination, mixing, near_duplicates, quality, sharding, tokens
 from slotcast.sources.tables import read_table
 
 SHARDS = 8
@@ -56,3 +56,18 @@ def document_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much of every document is benchmark text, and from which items."""
     return contamination.contamination(read_table(spark, base_dir, "documents"),
                                        read_table(spark, base_dir, "benchmark"))
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A quality score for every document, learnt without a fifth of them.
+
+    Rows whose id has a CRC-32 divisible by five are held out: neither their
+    labels nor their texts are learnt from.
+    """
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    classifier = quality.fit(docs.filter(~held_out),
+                             read_table(spark, base_dir, "labels").filter(~held_out).select("doc_id", "quality"))
+    return (docs.select("doc_id", held_out.alias("held_out"),
+                        quality.quality_score(classifier, F.col("text")).alias("score"))
+            .withColumn("predicted", (F.col("score") >= quality.GOOD).cast("int")))

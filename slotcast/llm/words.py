@@ -59,14 +59,15 @@ class Words:
     """The words of some consecutive texts.
 
     `hashes` holds all words in order, `bounds[i]:bounds[i + 1]` those of text
-    `first + i`; `starts` and `ends` are byte positions in `data`.
+    `first + i`; `starts` and `ends` are byte positions in `raw`, the texts'
+    bytes, and `text_bounds` are the texts' own bounds there.
     """
     first: int
     hashes: np.ndarray
     bounds: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
-    data: np.ndarray
+    raw: np.ndarray
     text_bounds: np.ndarray
 
     @property
@@ -117,4 +118,4 @@ def _slice(raw: np.ndarray, rows: np.ndarray, first: int, word_bytes: np.ndarray
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(data * powers[:len(data)], out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * inverses[starts])
-    return Words(first, hashes, np.searchsorted(starts, rows), starts, ends, data, rows)
+    return Words(first, hashes, np.searchsorted(starts, rows), starts, ends, raw, rows)
