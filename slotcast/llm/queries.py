@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotcast.llm import contamination, mixing, near_duplicates, quality, sharding, tokens
+from slotcast.llm import contamination, language_model, mixing, near_duplicates, quality, sharding, tokens
 from slotcast.sources.tables import read_table
 
 SHARDS = 8
@@ -71,3 +71,13 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     return (docs.select("doc_id", held_out.alias("held_out"),
                         quality.quality_score(classifier, F.col("text")).alias("score"))
             .withColumn("predicted", (F.col("score") >= quality.GOOD).cast("int")))
+
+
+def document_language_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log probability of every document under a bigram model of six sevenths of them."""
+    def held_out(id_column: str) -> Column:
+        return F.crc32(F.col(id_column).cast("string")) % 7 == 2
+
+    scores = language_model.score_texts(read_table(spark, base_dir, "documents"), ~held_out("doc_id"))
+    return scores.select(F.col("id").alias("doc_id"), held_out("id").alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")
