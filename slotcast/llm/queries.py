@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotcast.llm import contamination, language_model, mixing, near_duplicates, quality, sharding, tokens
+from slotcast.llm import (contamination, language_model, mixing, near_duplicates, quality, sharding,
+                          tokens, vectors)
 from slotcast.sources.tables import read_table
 
 SHARDS = 8
@@ -81,3 +82,9 @@ def document_language_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     scores = language_model.score_texts(read_table(spark, base_dir, "documents"), ~held_out("doc_id"))
     return scores.select(F.col("id").alias("doc_id"), held_out("id").alias("held_out"), "n_tokens", "n_known",
                          "train_tokens", "base_score", "score")
+
+
+def embedding_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding's links to others of its label, its group, and whether it stands for the group."""
+    return (vectors.near_vectors(read_table(spark, base_dir, "embeddings"))
+            .withColumnRenamed("id", "vec_id"))
