@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotcast.llm import (contamination, language_model, mixing, near_duplicates, quality, sharding,
-                          tokens, vectors)
+from slotcast.llm import (contamination, language_model, mixing, near_duplicates, pseudonyms, quality,
+                          sharding, tokens, vectors)
 from slotcast.sources.tables import read_table
 
 SHARDS = 8
@@ -88,3 +88,15 @@ def embedding_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every embedding's links to others of its label, its group, and whether it stands for the group."""
     return (vectors.near_vectors(read_table(spark, base_dir, "embeddings"))
             .withColumnRenamed("id", "vec_id"))
+
+
+def document_pseudonyms(spark: SparkSession, base_dir: str, key: str | None = None) -> DataFrame:
+    """Every document's whole text with personal numbers, dates and addresses replaced.
+
+    `key` defaults to the environment variable PSEUDONYM_KEY; without either, a
+    fixed trial key is used, which protects nothing.
+    """
+    key = key or os.environ.get("PSEUDONYM_KEY", "trial key")
+    docs = read_table(spark, base_dir, "documents")
+    return docs.select("doc_id", pseudonyms.pseudonymised(F.col("text"), key).alias("done")).select(
+        "doc_id", F.coalesce("done.n_replaced", F.lit(0)).alias("n_replaced"), "done.text")
