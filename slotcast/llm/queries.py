@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotcast.llm import (contamination, language_model, mixing, near_duplicates, pseudonyms, quality,
-                          sharding, tokens, vectors)
+from slotcast.llm import (contamination, extraction, language_model, mixing, near_duplicates, pseudonyms,
+                          quality, sharding, tokens, vectors)
 from slotcast.sources.tables import read_table
 
 SHARDS = 8
@@ -100,3 +100,10 @@ def document_pseudonyms(spark: SparkSession, base_dir: str, key: str | None = No
     docs = read_table(spark, base_dir, "documents")
     return docs.select("doc_id", pseudonyms.pseudonymised(F.col("text"), key).alias("done")).select(
         "doc_id", F.coalesce("done.n_replaced", F.lit(0)).alias("n_replaced"), "done.text")
+
+
+def page_main_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, base_dir, "pages")
+    return (pages.select("page_id", "url", extraction.main_text(spark, F.col("html")).alias("text"))
+            .withColumn("n_chars", F.char_length("text").cast("long")))
