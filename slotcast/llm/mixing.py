@@ -96,7 +96,7 @@ def mixed(rows: DataFrame, source: Column, size: Column, repeats: int = 2, seed:
     `taken` counts repeats and is never more than `repeats` times the size; the
     last block of a source may cut a document. Per source it adds up to the
     target within a block or so. `copies` counts the document's uses, a cut one
-    included. The same rows and seed give the same mix; repeated rows count one
+    included; a document without words is used in full rounds only. The same rows and seed give the same mix; repeated rows count one
     by one; null sources form one source; columns of these names are replaced.
     """
     names = [n for n in rows.columns
