@@ -22,10 +22,10 @@ from slotcast.llm.staging import staged
 SIMILAR = 0.98
 #: Vectors that the centres are fitted on, at most; every vector is then assigned to a cell.
 SAMPLE = 20_000
-#: Vectors per cell that the number of cells aims at, and the most cells.
+#: Vectors of one label per cell that the number of cells aims at, and the most cells.
 CELL_ROWS, MOST_CELLS = 4096, 1024
 #: Vectors on either side of one matrix product.
-BLOCK_ROWS = 1024
+BLOCK_ROWS = 2048
 
 
 def spherical_kmeans(vectors: np.ndarray, cells: int, rounds: int = 12, seed: int = 0) -> np.ndarray:
@@ -115,9 +115,9 @@ def near_vectors(rows: DataFrame, id_column: str = "vec_id", vector_column: str
                     .mapInArrow(normalised, "id long, label string, vector binary"), "vectors")
     distinct = staged(usable.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")),
                       "distinct_vectors")
-    total = distinct.count()
+    largest = distinct.groupBy("label").count().agg(F.max("count")).first()[0] or 0
     sample = distinct.orderBy(F.xxhash64("id")).limit(SAMPLE).select("vector").toArrow()["vector"].to_pylist()
-    cells = min(MOST_CELLS, -(-total // CELL_ROWS))
+    cells = min(MOST_CELLS, -(-largest // CELL_ROWS))
     # Vectors of a length that the sample misses all go to one cell.
     centres = spark.sparkContext.broadcast({
         size: spherical_kmeans(np.stack([np.frombuffer(v) for v in sample if len(v) == size]), cells)
@@ -144,14 +144,18 @@ def near_vectors(rows: DataFrame, id_column: str = "vec_id", vector_column: str
         assigned, "label string, vector binary, id long, copies long, cell long, home boolean")
         .withColumn("size", F.length("vector")), "cells")
     key = ["label", "size", "cell"]
-    blocks = placed.groupBy(*key).agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
-    placed = placed.join(blocks, key).withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")))
-    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    members = (placed.filter("home").withColumn("other", every)
-               .select(*key, F.col("own").alias("i"), F.col("other").alias("j"), "id", "copies", "vector",
-                       F.lit(True).alias("member")))
-    references = placed.withColumn("other", every).select(
-        *key, F.col("other").alias("i"), F.col("own").alias("j"), "id", "copies", "vector", F.lit(False).alias("member"))
+    blocks = placed.groupBy(*key).agg(F.ceil(F.count_if("home") / BLOCK_ROWS).alias("member_blocks"),
+                                      F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
+    placed = placed.join(blocks, key)
+
+    def side(rows: DataFrame, own: str, own_blocks: str, other: str, other_blocks: str, member: bool) -> DataFrame:
+        """Each row goes to its own block on this side, once for every block on the other."""
+        return (rows.withColumn(own, F.pmod(F.xxhash64("id"), F.col(own_blocks)))
+                .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(other_blocks) - 1)))
+                .select(*key, "i", "j", "id", "copies", "vector", F.lit(member).alias("member")))
+
+    members = side(placed.filter("home"), "i", "member_blocks", "j", "blocks", True)
+    references = side(placed.filter("member_blocks > 0"), "j", "blocks", "i", "member_blocks", False)
     compared = staged(members.union(references).groupBy(*key, "i", "j").applyInArrow(
         _block_links, "id long, linked long, to long"), "vector_links")
 
