@@ -4,7 +4,7 @@ Every function here takes and returns `Column`s built from Spark's own
 functions, so they stay inside whole-stage code generation.
 """
 
-from slotcast.functions.json import decode, first_condition, is_json_object, rain_or_zero, unwrap
+from slotcast.functions.json import decode, first_condition, rain_or_zero, text_value, unwrap
 from slotcast.functions.text import escape_html, title_case
 from slotcast.functions.time import (
     as_day,
@@ -23,6 +23,6 @@ from slotcast.functions.units import celsius, kilometres, percent
 __all__ = [
     "as_day", "as_second", "parse_wall_time",
     "celsius", "decode", "epoch_to_local", "escape_html", "first_condition", "horizon",
-    "is_json_object", "kilometres", "local_wall_time", "outlook_slots", "percent",
-    "rain_or_zero", "title_case", "today_slots", "unwrap", "utc_date", "utc_wall_time",
+    "kilometres", "local_wall_time", "outlook_slots", "percent",
+    "rain_or_zero", "text_value", "title_case", "today_slots", "unwrap", "utc_date", "utc_wall_time",
 ]

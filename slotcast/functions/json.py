@@ -11,12 +11,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_json_object(text: Column | str) -> Column:
-    """True when the text is one well-formed JSON object; false for null,
-    truncated text, arrays, strings and scalars."""
-    return F.json_object_keys(_col(text)).isNotNull()
-
-
 def unwrap(text: Column | str) -> Column:
     """Undo a second JSON encoding: a body that is a JSON string is replaced by
     the text it holds; any other body is returned unchanged."""
@@ -25,9 +19,22 @@ def unwrap(text: Column | str) -> Column:
 
 
 def decode(text: Column | str, schema: T.StructType) -> Column:
-    """Parse JSON text under `schema`. A field of the wrong JSON type decodes
-    to null while its siblings keep their values."""
-    return F.from_json(_col(text), schema)
+    """The text as a struct if it is one JSON object and nothing else, or null.
+
+    A field of the wrong JSON type decodes to null while its siblings keep
+    their values; "NaN" is text, not a number. The text is parsed once, as the
+    first of two list entries, so anything after the object shows.
+    """
+    entries = F.from_json(F.concat(F.lit("["), _col(text), F.lit(",null]")), T.ArrayType(schema),
+                          {"allowNonNumericNumbers": "false"})
+    alone = F.transform(F.array(entries), lambda e: F.when(
+        (F.size(e) == 2) & F.get(e, F.lit(1)).isNull(), F.get(e, F.lit(0))))
+    return F.get(alone, F.lit(0))
+
+
+def text_value(value: Column) -> Column:
+    """A VARIANT field's text, or null if it holds anything but a JSON string."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
 
 
 def first_condition(weather: Column | str) -> Column:

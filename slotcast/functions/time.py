@@ -58,18 +58,18 @@ def local_wall_time(instant: Column | str, offset_seconds: Column | str) -> Colu
 
 def as_day(ts: Column | str) -> Column:
     """A wall time or date as 'yyyy-MM-dd' text."""
-    return F.date_format(_col(ts), "yyyy-MM-dd")
+    return F.substring(_col(ts).cast("string"), 1, 10)
 
 
 def as_second(ts: Column | str) -> Column:
     """A wall time as 'yyyy-MM-dd HH:mm:ss' text."""
-    return F.date_format(_col(ts), "yyyy-MM-dd HH:mm:ss")
+    return F.substring(_col(ts).cast("string"), 1, 19)
 
 
 def parse_wall_time(text: Column | str) -> Column:
     """Wall-time text as TIMESTAMP_NTZ; an unpadded hour ('2024-01-20 7:00:00') is
     accepted, and text that is not a time gives null."""
-    return F.try_to_timestamp(_col(text), F.lit("yyyy-M-d H:m:s")).cast("timestamp_ntz")
+    return _col(text).try_cast("timestamp_ntz")
 
 
 def _as_date(day: dt.date | str) -> dt.date:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from slotcast.functions.json import is_json_object
+from slotcast.functions.json import decode
 from slotcast.functions.time import utc_date
 
 ENVELOPE = ["pull_id", "location_id", "fetched_at", "landed_at", "status"]
@@ -94,8 +94,7 @@ def late_landings(pulls: DataFrame, history: DataFrame, min_lag_hours: float = 2
 
 def city_blocks(pulls: DataFrame) -> DataFrame:
     """Successful responses that are JSON objects with an integer city.id, with their city block."""
-    ok = pulls.where((F.col("status") == 200) & is_json_object("body"))
-    parsed = ok.select(*ENVELOPE, F.from_json("body", _CITY).alias("_j"))
+    parsed = pulls.where("status = 200").select(*ENVELOPE, decode("body", _CITY).alias("_j"))
     return parsed.where(F.col("_j.city.id").isNotNull()).select(
         *ENVELOPE, F.col("_j.city").alias("city"))
 

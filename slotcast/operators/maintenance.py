@@ -22,8 +22,12 @@ def unseen_rows(new_rows: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def compact(history: DataFrame) -> DataFrame:
-    """Every distinct history row once; a pull_id and dates fix a row."""
-    return history.select(*HISTORY_COLUMNS).dropDuplicates(["pull_id", "dates"])
+    """Every distinct history row once.
+
+    Rows equal in pull_id and dates are copies in all columns, so comparing
+    whole rows gives the same result and needs no sort.
+    """
+    return history.select(*HISTORY_COLUMNS).distinct()
 
 
 def merge_current(current: DataFrame, candidates: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import types as T
 
 from slotcast.operators import ingest as I
 from slotcast.operators.maintenance import compact, merge_current, unseen_rows
-from slotcast.operators.partitioning import spread
 from slotcast.operators.vintages import latest_vintage
 from slotcast.plans import reports
 from slotcast.plans.session import run_dir
@@ -28,6 +27,7 @@ from slotcast.sources.history import (
     read_history,
     write_version,
 )
+from slotcast.sources.pulls import FEED_3H, append_pulls, finish_all
 from slotcast.sources.tables import Tables
 
 
@@ -50,7 +50,7 @@ def ingest_3h(spark: SparkSession, pulls: DataFrame, history_path: str, quaranti
               staging: str) -> None:
     """Decode landed 3-hourly pulls, append valid rows to history and rejected
     pulls, with reasons, to the quarantine table."""
-    decoded = _staged_decode(spark, I.earliest_landing(I.decode_3h(spread(pulls))), staging)
+    decoded = _staged_decode(spark, I.earliest_landing(I.decode_3h(pulls)), staging)
     append_history(I.valid_rows(decoded, HISTORY_COLUMNS), history_path)
     I.rejected(decoded).write.mode("append").parquet(quarantine_path)
 
@@ -73,7 +73,7 @@ def ingest_daily_forecasts(spark: SparkSession, base_dir: str, daily_path: str |
     daily_path = daily_path or f"{out}/daily"
     quarantine_path = quarantine_path or f"{out}/rejected"
     pulls = Tables(spark, base_dir).daily_pulls
-    decoded = _staged_decode(spark, I.earliest_landing(I.decode_daily(spread(pulls))), f"{out}/decoded")
+    decoded = _staged_decode(spark, I.earliest_landing(I.decode_daily(pulls)), f"{out}/decoded")
     append_daily(I.valid_rows(decoded, DAILY.fieldNames()), daily_path)
     I.rejected(decoded).write.mode("append").parquet(quarantine_path)
     return read_daily(spark, daily_path).select(*DAILY.fieldNames())
@@ -91,20 +91,15 @@ def compact_history(spark: SparkSession, base_dir: str, table_dir: str | None =
     """Rewrite history without repeated loads as a new version, current once complete."""
     table_dir = table_dir or run_dir(spark, "compact")
     rows = compact(Tables(spark, base_dir).history).withColumn("slot_date", F.to_date("dates"))
-    write_version(rows.hint("rebalance", "slot_date"), table_dir)
+    write_version(rows, table_dir)
     return read_current(spark, table_dir).select(*HISTORY_COLUMNS)
 
 
 def append_new_pulls(spark: SparkSession, history_path: str, pulls: DataFrame,
                      quarantine_path: str, staging: str) -> None:
-    """Append to history only the pulls whose pull_id it does not hold yet."""
-    decoded = _staged_decode(spark, I.earliest_landing(I.decode_3h(spread(pulls))), staging)
-    new_rows = I.valid_rows(decoded, HISTORY_COLUMNS)
-    fresh = unseen_rows(new_rows, read_history(spark, history_path))
-    staged = f"{staging}_fresh"
-    fresh.write.mode("errorifexists").parquet(staged)
-    append_history(spark.read.parquet(staged), history_path)
-    I.rejected(decoded).write.mode("append").parquet(quarantine_path)
+    """Append to history only the pulls that it does not hold in full yet."""
+    decoded = _staged_decode(spark, I.earliest_landing(I.decode_3h(pulls)), staging)
+    append_pulls(decoded, FEED_3H, history_path, quarantine_path)
 
 
 def dedupe_history_append(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
@@ -114,6 +109,7 @@ def dedupe_history_append(spark: SparkSession, base_dir: str, table_dir: str | N
     table_dir = table_dir or f"{out}/history"
     rows = compact(t.history).withColumn("slot_date", F.to_date("dates"))
     path = write_version(rows, table_dir)
+    finish_all(read_history(spark, path), path)
     append_new_pulls(spark, path, t.pulls, f"{out}/rejected", f"{out}/decoded")
     return read_history(spark, path).select(*HISTORY_COLUMNS)
 

@@ -85,10 +85,11 @@ TABLE_SCHEMAS = {
     "recipients": RECIPIENTS,
 }
 
+# The texts are kept as VARIANT: declared as strings, they would also take numbers and objects.
 _CONDITION = T.StructType([
     T.StructField("id", T.IntegerType()),
-    T.StructField("main", T.StringType()),
-    T.StructField("description", T.StringType()),
+    T.StructField("main", T.VariantType()),
+    T.StructField("description", T.VariantType()),
     T.StructField("icon", T.StringType()),
 ])
 

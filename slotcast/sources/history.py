@@ -60,13 +60,30 @@ def _fs(spark: SparkSession, path: str):
     return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on the path's own file system."""
+    _, p, fs = _fs(spark, path)
+    return fs.exists(p)
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling run has made itself."""
+    _, p, fs = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def write_version(df: DataFrame, table_dir: str, partition_by: str | None = PARTITION) -> str:
-    """Write `df` as a new version folder of `table_dir` and return its path."""
+    """Write `df` as a new version folder of `table_dir` and return its path.
+
+    Rows are rebalanced by partition first, so a date gets few files, not one
+    from every task.
+    """
     version = f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
     path = f"{table_dir.rstrip('/')}/{version}"
-    writer = df.write.mode("errorifexists")
     if partition_by:
-        writer = writer.partitionBy(partition_by)
+        writer = df.hint("rebalance", partition_by).write.partitionBy(partition_by)
+    else:
+        writer = df.write
     writer.parquet(path)
     return path
 

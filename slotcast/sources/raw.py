@@ -32,11 +32,11 @@ def landing_rows(pulls: DataFrame, feed: str) -> DataFrame:
 def land_raw(pulls: DataFrame, path: str, feed: str) -> None:
     """Append fetch results under `path/feed=<feed>/fetch_date=<date>/`.
 
-    Appending never touches an earlier landing. Rows are spread over writers
-    by fetch date with skew splitting, so one busy day does not end up in a
-    single file.
+    Appending never touches an earlier landing. Each task writes what it
+    has fetched or read; bodies don't cross the network, and a lost executor
+    repeats only its own fetches.
     """
-    rows = landing_rows(pulls, feed).hint("rebalance", "fetch_date")
+    rows = landing_rows(pulls, feed)
     (rows.write.mode("append").partitionBy("feed", "fetch_date")
      .option("timestampFormat", TIMESTAMP_FORMAT).option("ignoreNullFields", "false")
      .option("compression", "gzip").json(path))

@@ -2,38 +2,29 @@
 
 The stream reads the raw landing folder (see `slotcast.sources.raw`). Every
 micro-batch is decoded, reduced to the earliest landing of each pull, and
-checked against the pull ids already in the target and quarantine tables,
-which are the ingest's memory: a pull seen before adds nothing, however late
-it lands again, and no state grows inside the stream. Replaying a batch after
-a restart finds its pulls already written and adds nothing.
-
-A pull's slots lie in the days just after its fetch, so the check against the
-target table reads only the slot-date partitions around the batch's fetch
-dates, not the whole table.
+added by `slotcast.sources.pulls`, which keeps a list of finished pulls: one seen
+before adds nothing, however late it lands again, and no state grows inside the
+stream. Replaying a batch that stopped half way adds just what is missing.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from slotcast.functions.time import utc_date
 from slotcast.operators import ingest as I
-from slotcast.schemas import DAILY, HISTORY_COLUMNS, REJECTED
-from slotcast.sources.history import append_daily, append_history, read_daily, read_history
 from slotcast.schemas import PULLS
+from slotcast.sources.history import discard
+from slotcast.sources.pulls import FEED_3H, FEED_DAILY, Feed, append_pulls
 from slotcast.sources.raw import TIMESTAMP_FORMAT
 
 # One feed's landing folder: the fetch date is its only partition column.
 FEED_LANDED = T.StructType([*PULLS.fields, T.StructField("fetch_date", T.DateType())])
 
 
-
 def landed_stream(spark: SparkSession, landing_dir: str, feed: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Newly landed rows of one feed, oldest files first."""
@@ -43,56 +34,18 @@ def landed_stream(spark: SparkSession, landing_dir: str, feed: str,
     return reader.json(f"{landing_dir.rstrip('/')}/feed={feed}")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-class _Feed:
-    def __init__(self, decode, reader, writer, columns, days_ahead: int):
-        self.decode, self.reader, self.writer = decode, reader, writer
-        self.columns, self.days_ahead = columns, days_ahead
-
-
-FEED_3H = _Feed(I.decode_3h, read_history, append_history, HISTORY_COLUMNS, days_ahead=6)
-FEED_DAILY = _Feed(I.decode_daily, read_daily, append_daily, DAILY.fieldNames(), days_ahead=9)
-
-
-def _seen(spark: SparkSession, feed: _Feed, decoded: DataFrame, table_path: str,
-          quarantine_path: str) -> DataFrame:
-    """Pull ids of this batch that the target or the quarantine already holds."""
-    ids = decoded.select("pull_id")
-    parts = []
-    if _exists(spark, table_path):
-        span = decoded.agg(F.min(utc_date("fetched_at")), F.max(utc_date("fetched_at"))).first()
-        if span[0] is not None:
-            lo, hi = span[0] - dt.timedelta(days=2), span[1] + dt.timedelta(days=feed.days_ahead)
-            table = feed.reader(spark, table_path).where(F.col("slot_date").between(lo, hi))
-            parts.append(table.select("pull_id"))
-    if _exists(spark, quarantine_path):
-        parts.append(spark.read.schema(REJECTED).parquet(quarantine_path).select("pull_id"))
-    if not parts:
-        return ids.limit(0)
-    seen = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return seen.join(ids, "pull_id", "left_semi").distinct()
-
-
-def ingest_batch(feed: _Feed, table_path: str, quarantine_path: str, staging_dir: str):
+def ingest_batch(feed: Feed, table_path: str, quarantine_path: str, staging_dir: str):
     """The foreachBatch function of an ingest stream."""
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         staged = f"{staging_dir.rstrip('/')}/b{batch_id:012d}-{uuid.uuid4().hex[:8]}"
         I.earliest_landing(feed.decode(batch)).write.parquet(staged)
-        decoded = spark.read.parquet(staged)
-        fresh = decoded.join(_seen(spark, feed, decoded, table_path, quarantine_path),
-                             "pull_id", "left_anti")
-        feed.writer(I.valid_rows(fresh, feed.columns), table_path)
-        I.rejected(fresh).write.mode("append").parquet(quarantine_path)
+        append_pulls(spark.read.parquet(staged), feed, table_path, quarantine_path)
+        discard(spark, staged)
     return run
 
 
-def _start(spark, feed_name: str, feed: _Feed, landing_dir, table_path, quarantine_path,
+def _start(spark, feed_name: str, feed: Feed, landing_dir, table_path, quarantine_path,
            checkpoint, available_now, max_files_per_trigger) -> StreamingQuery:
     run = ingest_batch(feed, table_path, quarantine_path, f"{checkpoint.rstrip('/')}_staging")
     writer = (landed_stream(spark, landing_dir, feed_name, max_files_per_trigger).writeStream
