@@ -4,6 +4,9 @@ Rows are dealt to blocks by a hash. One draw from the multivariate
 hypergeometric distribution says how many rows of each block go to each shard,
 exactly as a uniform shuffle of all rows would. Each block permutes its rows and
 cuts them by these counts; after the exchange every shard permutes what it got.
+
+All this is settled on hashes of the rows. The rows themselves move once, to meet
+their places.
 """
 
 from __future__ import annotations
@@ -12,6 +15,8 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from slotcast.llm.staging import staged
+
 BLOCKS = 1024
 
 
@@ -53,11 +58,10 @@ def shard_rows(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     rows = rows.drop("shard", "slot")
     names = rows.columns
     rows = rows.select(F.struct("*").alias("_row"))
-    key = F.xxhash64(F.to_json("_row"), F.lit(seed))
-    rows = rows.select("_row", key.alias("_key"))
-    rows = rows.withColumn("_block", F.pmod("_key", F.lit(BLOCKS)).cast("int"))
+    rows = rows.withColumn("_key", F.xxhash64(F.to_json("_row"), F.lit(seed)))
+    keys = staged(rows.select("_key"), "row_keys").withColumn("_block", F.pmod("_key", F.lit(BLOCKS)).cast("int"))
 
-    counts = dict(rows.groupBy("_block").count().collect())
+    counts = dict(keys.groupBy("_block").count().collect())
     sizes = [counts.get(b, 0) for b in range(BLOCKS)]
     total = sum(sizes)
     goal = [total // shards + (j < total % shards) for j in range(shards)]
@@ -66,19 +70,25 @@ def shard_rows(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
                                  "_block int, _cuts array<long>")
 
     in_block = Window.partitionBy("_block").orderBy(F.xxhash64("_key", F.lit(1)), "_key")
-    dealt = (rows.withColumn("_place", F.row_number().over(in_block))
+    dealt = (keys.withColumn("_place", F.row_number().over(in_block))
              .join(F.broadcast(cuts), "_block")
              .withColumn("shard", F.size(F.filter("_cuts", lambda c: c < F.col("_place"))))
              .withColumn("_order", F.xxhash64("_key", F.lit(2)))
              .withColumn("_part", F.shiftrightunsigned("_order", 54))
-             .select("_row", "shard", "_key", "_order", "_part"))
+             .select("shard", "_key", "_order", "_part"))
 
     # The place in a shard: rows in earlier parts of its random order, then the place in the part.
     parts = dealt.groupBy("shard", "_part").count()
     earlier = Window.partitionBy("shard").orderBy("_part")
     parts = parts.select("shard", "_part", (F.sum("count").over(earlier) - F.col("count")).alias("_before"))
     in_part = Window.partitionBy("shard", "_part").orderBy("_order", "_key")
-    placed = (dealt.withColumn("_place", F.row_number().over(in_part))
-              .join(F.broadcast(parts), ["shard", "_part"]))
-    return placed.select(*(F.col("_row").getField(n).alias(n) for n in names), "shard",
-                         (F.col("_before") + F.col("_place") - 1).alias("slot"))
+    place = F.struct("shard", (F.col("_before") + F.col("_place") - 1).alias("slot"))
+    places = (dealt.withColumn("_place", F.row_number().over(in_part))
+              .join(F.broadcast(parts), ["shard", "_part"])
+              .groupBy("_key").agg(F.array_sort(F.collect_list(place)).alias("_places")))
+
+    # Rows that are equal in all columns share a key and take its places in turn.
+    turn = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
+    placed = (rows.withColumn("_turn", turn).join(places, "_key")
+              .withColumn("_place", F.get("_places", F.col("_turn") - 1)))
+    return placed.select(*(F.col("_row").getField(n).alias(n) for n in names), "_place.shard", "_place.slot")
