@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotcast.functions.text import title_case
-from slotcast.functions.time import seconds_between
-from slotcast.operators.vintages import SLOT_KEY, by_slot, distinct_vintages, with_newest
+from slotcast.functions.time import ntz, seconds_between
+from slotcast.operators.vintages import SLOT_KEY, by_slot, distinct_vintages, latest_vintage, with_newest
+
+SLOT_SECONDS = 3 * 3600
+
 
 def lead_hours(slot: str = "dates", retrieved: str = "retrieval_time"):
     """Hours from retrieval to the slot, with fractions."""
@@ -167,3 +170,21 @@ def forecast_skill_by_location(history: DataFrame) -> DataFrame:
         F.avg(F.abs(err)).alias("mean_abs_error"),
         F.avg(err).alias("bias"),
     )
+
+
+def rain_periods(history: DataFrame) -> DataFrame:
+    """Unbroken runs of rainy slots per location, by newest vintages.
+
+    Slots three hours apart belong together. Counting a location's rainy slots
+    in order and going back three hours for each leads all slots of one run to
+    the same moment.
+    """
+    wet = latest_vintage(history).where("rain_3h > 0").withColumn(
+        "_seconds", seconds_between(ntz("1970-01-01 00:00:00"), "dates").cast("long"))
+    in_order = Window.partitionBy("location_id", F.pmod("_seconds", F.lit(SLOT_SECONDS))).orderBy("dates")
+    run = F.col("_seconds") - SLOT_SECONDS * F.row_number().over(in_order)
+    return wet.withColumn("_run", run).groupBy("location_id", "_run").agg(
+        F.min("dates").alias("period_start"),
+        F.timestamp_add("SECOND", F.lit(SLOT_SECONDS), F.max("dates")).alias("period_end"),
+        F.count(F.lit(1)).alias("slots"), F.sum("rain_3h").alias("rain_total"),
+        F.max("rain_3h").alias("peak_rain"), F.max("pop").alias("max_pop")).drop("_run")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from slotcast.functions.time import ntz
 from slotcast.operators.vintages import retrieved_by
+from slotcast.schemas import HISTORY_COLUMNS
 
 
 def duplicate_loads(history: DataFrame) -> DataFrame:
@@ -73,3 +74,26 @@ def stale_locations(history: DataFrame, subs: DataFrame, as_of: dt.datetime,
     cutoff = ntz(as_of - max_age)
     return out.where(F.col("last_retrieval").isNull() | (F.col("last_retrieval") < cutoff)).select(
         "location_id", "last_retrieval", "subscribers")
+
+
+def reconciled(landed: DataFrame, history: DataFrame) -> DataFrame:
+    """Per landed pull, how many of its slots history lacks or holds otherwise.
+
+    Rows of both sides are grouped by all their columns, which treats nulls as
+    equal; a slot counts as changed if history has the pull's slot but no row
+    that is the same.
+    """
+    ids = landed.select("pull_id").distinct()
+    kept = history.select(*HISTORY_COLUMNS).join(ids, "pull_id", "left_semi").select(*HISTORY_COLUMNS)
+    both = (landed.select(*HISTORY_COLUMNS, F.lit(True).alias("_landed"))
+            .unionByName(kept.withColumn("_landed", F.lit(False))))
+    rows = both.groupBy(*HISTORY_COLUMNS).agg(F.bool_or("_landed").alias("_landed"),
+                                              F.bool_or(~F.col("_landed")).alias("_kept"))
+    slots = rows.groupBy("pull_id", "dates").agg(
+        F.max(F.when(F.col("_landed"), F.struct("location_id", "retrieval_time"))).alias("_from"),
+        F.bool_or("_kept").alias("_kept"), F.bool_or(F.col("_landed") & F.col("_kept")).alias("_same"))
+    return (slots.where("_from is not null").groupBy("pull_id").agg(
+        F.max("_from").alias("_from"), F.count(F.lit(1)).alias("landed_slots"),
+        F.count_if(~F.col("_kept")).alias("missing_slots"),
+        F.count_if(F.col("_kept") & ~F.col("_same")).alias("changed_slots"))
+        .select("pull_id", "_from.*", "landed_slots", "missing_slots", "changed_slots"))

@@ -3,7 +3,8 @@ keyed current-forecast merge."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from slotcast.operators.vintages import latest_vintage
 from slotcast.schemas import HISTORY_COLUMNS
@@ -36,3 +37,17 @@ def merge_current(current: DataFrame, candidates: DataFrame) -> DataFrame:
     and merging the same rows again changes nothing."""
     both = current.select(*HISTORY_COLUMNS).unionByName(candidates.select(*HISTORY_COLUMNS))
     return latest_vintage(both)
+
+
+def archive(history: DataFrame, hour: int = 6) -> DataFrame:
+    """One vintage per slot and morning: the newest one retrieved by `hour` o'clock.
+
+    Days of retrieval end at that hour, so what a morning's report was made of
+    can still be found, and archiving an archive changes nothing.
+    """
+    morning = F.date_add(F.to_date(F.col("retrieval_time") - F.expr(
+        f"INTERVAL '{hour * 3600}.000001' SECOND")), 1)
+    newest = Window.partitionBy("location_id", "dates", "_morning").orderBy(
+        F.col("retrieval_time").desc(), F.col("pull_id").desc())
+    return (history.select(*HISTORY_COLUMNS).withColumn("_morning", morning)
+            .withColumn("_rn", F.row_number().over(newest)).where("_rn = 1").select(*HISTORY_COLUMNS))

@@ -42,9 +42,15 @@ def restrict_slots(history: DataFrame, slots: Sequence[dt.datetime]) -> DataFram
 
 
 def restrict_days(history: DataFrame, days: Iterable[dt.date]) -> DataFrame:
-    """Keep slots whose local date is one of `days`."""
+    """Keep slots whose local date is one of `days`.
+
+    The range of times around the days is what the scan can skip files by.
+    """
     days = sorted(set(days))
     out = history.where(F.to_date("dates").isin(days))
+    if days:
+        end = days[-1] + dt.timedelta(days=1)
+        out = out.where((F.col("dates") >= ntz(days[0])) & (F.col("dates") < ntz(end)))
     if "slot_date" in history.columns:
         out = out.where(F.col("slot_date").isin(days))
     return out

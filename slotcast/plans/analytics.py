@@ -80,3 +80,8 @@ def approx_subscribers_per_country(spark: SparkSession, base_dir: str,
 def forecast_skill_by_location(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean absolute error and bias of earlier vintages per location and lead day."""
     return A.forecast_skill_by_location(Tables(spark, base_dir).history)
+
+
+def rain_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """From when until when it rains at each location, and how much."""
+    return A.rain_periods(Tables(spark, base_dir).history)

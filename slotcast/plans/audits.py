@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from slotcast.operators import audits as Q
 from slotcast.operators.subscriptions import dangling_subscriptions as _dangling, subscriptions
 from slotcast.plans.session import AS_OF
+from slotcast.operators.ingest import ingest_3h
 from slotcast.sources.tables import Tables
 
 
@@ -41,3 +42,9 @@ def stale_locations(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFram
     t = Tables(spark, base_dir)
     subs = subscriptions(t.users, t.user_locations, t.locations)
     return Q.stale_locations(t.history, subs, as_of)
+
+
+def reconcile_history_with_landings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed 3-hourly pulls whose slots history lacks or holds with other values."""
+    t = Tables(spark, base_dir)
+    return Q.reconciled(ingest_3h(t.pulls)[0], t.history)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from slotcast.operators import ingest as I
-from slotcast.operators.maintenance import compact, merge_current, unseen_rows
+from slotcast.operators.maintenance import archive, compact, unseen_rows
 from slotcast.operators.vintages import latest_vintage
 from slotcast.plans import reports
 from slotcast.plans.session import run_dir
@@ -27,6 +27,7 @@ from slotcast.sources.history import (
     read_history,
     write_version,
 )
+from slotcast.sources.keyed import merge_rows, read_keyed
 from slotcast.sources.pulls import FEED_3H, append_pulls, finish_all
 from slotcast.sources.tables import Tables
 
@@ -87,6 +88,26 @@ def load_history_from_csv(spark: SparkSession, base_dir: str, out: str | None =
     return read_history(spark, f"{out}/history").select(*HISTORY_COLUMNS)
 
 
+def load_clean_csv_without_pull_id(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Write history as a clean CSV of the original 20 columns, bulk-load it, return the loaded rows.
+
+    The load derives each row's pull id from the row, so repeated loads stay
+    recognisable as copies.
+    """
+    out = out or run_dir(spark, "csv_load")
+    csvio.write_clean(Tables(spark, base_dir).history, f"{out}/clean_csv", csvio.HISTORY_FILE.fieldNames())
+    csvio.load_history(spark, f"{out}/clean_csv", f"{out}/history", pull_ids=False)
+    return read_history(spark, f"{out}/history").select(*HISTORY_COLUMNS)
+
+
+def export_clean_daily_csv(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Export the clean daily rows as a CSV of the original nine columns and read it back."""
+    out = out or f"{run_dir(spark, 'daily_csv')}/clean_csv"
+    daily = I.ingest_daily(Tables(spark, base_dir).daily_pulls)[0]
+    csvio.write_clean(daily, out, csvio.DAILY_FILE.fieldNames())
+    return csvio.read_clean(spark, out, csvio.DAILY_FILE)
+
+
 def compact_history(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
     """Rewrite history without repeated loads as a new version, current once complete."""
     table_dir = table_dir or run_dir(spark, "compact")
@@ -95,6 +116,14 @@ def compact_history(spark: SparkSession, base_dir: str, table_dir: str | None =
     return read_current(spark, table_dir).select(*HISTORY_COLUMNS)
 
 
+def archive_history(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Write one vintage per slot and morning as an archive table of its own and return it."""
+    table_dir = table_dir or run_dir(spark, "archive")
+    rows = archive(Tables(spark, base_dir).history).withColumn("slot_date", F.to_date("dates"))
+    write_version(rows, table_dir)
+    return read_current(spark, table_dir).select(*HISTORY_COLUMNS)
+
+
 def append_new_pulls(spark: SparkSession, history_path: str, pulls: DataFrame,
                      quarantine_path: str, staging: str) -> None:
     """Append to history only the pulls that it does not hold in full yet."""
@@ -120,17 +149,17 @@ def upsert_current_forecasts(spark: SparkSession, base_dir: str,
     pulls not yet in history, and return the merged table."""
     t = Tables(spark, base_dir)
     table_dir = table_dir or run_dir(spark, "current")
-    current_rows = latest_vintage(t.history).withColumn("slot_date", F.to_date("dates"))
-    write_version(current_rows, table_dir)
+    merge_rows(spark, table_dir, latest_vintage(t.history))
     merge_pulls(spark, table_dir, t.pulls, t.history)
-    return read_current(spark, table_dir).select(*HISTORY_COLUMNS)
+    return read_keyed(spark, table_dir).select(*HISTORY_COLUMNS)
 
 
 def merge_pulls(spark: SparkSession, table_dir: str, pulls: DataFrame, history: DataFrame) -> None:
-    """Merge landed pulls into the current-forecast table as a new version."""
+    """Merge landed pulls into the current-forecast table, rewriting only the slot dates they touch."""
     new_rows = unseen_rows(I.ingest_3h(pulls)[0], history)
-    merged = merge_current(read_current(spark, table_dir), new_rows)
-    write_version(merged.withColumn("slot_date", F.to_date("dates")), table_dir)
+    staged = run_dir(spark, "merge")
+    new_rows.write.parquet(staged)
+    merge_rows(spark, table_dir, spark.read.parquet(staged))
 
 
 OUTLOOK_EXPORT = T.StructType([

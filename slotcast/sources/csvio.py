@@ -2,8 +2,8 @@
 the report exports.
 
 Strings keep leading and trailing spaces, commas, quotes and line breaks:
-whitespace trimming is off and quotes are escaped by doubling. One limit of
-Spark's CSV reader remains: an empty string reads back as null.
+whitespace trimming is off and quotes are escaped by doubling. An empty string
+is written in quotes and null without, and the reader keeps them apart.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from slotcast.schemas import HISTORY, HISTORY_COLUMNS
+from slotcast.schemas import DAILY, HISTORY, HISTORY_COLUMNS
 from slotcast.sources.history import append_history
 
 WALL_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -35,25 +35,47 @@ def _options(obj, extra: dict | None = None):
     return obj
 
 
-def write_clean(history_rows: DataFrame, path: str) -> None:
-    """Write flat history rows as CSV: a header of the 21 columns, no index, overwriting."""
-    _options(history_rows.select(*HISTORY_COLUMNS).write.mode("overwrite")).csv(path)
+# The reader takes a cell for null if it equals this text, which no file holds; left at its
+# default, empty text would be null as well.
+_NULLS = {"nullValue": "\u0000"}
+
+# Clean files of the original layouts carry no pull id.
+HISTORY_FILE = T.StructType([f for f in HISTORY.fields if f.name != "pull_id"])
+DAILY_FILE = T.StructType([f for f in DAILY.fields if f.name != "pull_id"])
+
+
+def write_clean(rows: DataFrame, path: str, columns: Sequence[str] = HISTORY_COLUMNS) -> None:
+    """Write flat rows as CSV: a header of the column names, no index, overwriting."""
+    _options(rows.select(*columns).write.mode("overwrite")).csv(path)
 
 
 def read_clean(spark: SparkSession, path: str, schema: T.StructType = HISTORY) -> DataFrame:
     """Read a clean CSV by column position under `schema`; a malformed row raises."""
     reader = _options(spark.read.schema(schema),
-                      {"mode": "FAILFAST", "enforceSchema": True, "multiLine": True})
+                      {"mode": "FAILFAST", "enforceSchema": True, "multiLine": True, **_NULLS})
     return reader.csv(path)
 
 
-def load_history(spark: SparkSession, csv_path: str, table_path: str) -> None:
+def with_row_id(rows: DataFrame) -> DataFrame:
+    """Add a `pull_id` that depends on the whole row alone.
+
+    Rows loaded again get the same ids, so they count as copies, not as new
+    vintages. Each row is a pull of its own, so counts of pulls count rows.
+    """
+    whole = F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"})
+    return rows.withColumn("pull_id", F.xxhash64(whole))
+
+
+def load_history(spark: SparkSession, csv_path: str, table_path: str, pull_ids: bool = True) -> None:
     """Bulk-append a clean CSV into the history table, partitioned by slot date.
 
+    Without `pull_ids` the file has the 20 columns of the original layout.
+
     The read fails fast on a malformed row, and the append is one write job,
     so a bad file fails the whole load and commits nothing.
     """
-    append_history(read_clean(spark, csv_path), table_path)
+    rows = read_clean(spark, csv_path) if pull_ids else with_row_id(read_clean(spark, csv_path, HISTORY_FILE))
+    append_history(rows, table_path)
 
 
 # Report columns printed with two decimals.
@@ -75,7 +97,11 @@ def export_report(report: DataFrame, path: str,
 
 
 def read_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read an exported report back under its declared schema."""
+    """Read an exported report back under its declared schema.
+
+    The writer ends lines inside quoted text like all others; that is undone.
+    """
     reader = _options(spark.read.schema(schema),
-                      {"mode": "FAILFAST", "lineSep": "\r\n", "multiLine": True})
-    return reader.csv(path)
+                      {"mode": "FAILFAST", "lineSep": "\r\n", "multiLine": True, **_NULLS})
+    texts = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+    return reader.csv(path).withColumns({c: F.replace(c, F.lit("\r\n"), F.lit("\n")) for c in texts})

@@ -20,24 +20,21 @@ def _fs(spark: SparkSession, path: str):
     return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def committed_batches(spark: SparkSession, log_dir: str) -> dict[int, str]:
-    """Batch id to committed folder path, for every committed batch of a log."""
-    jvm, root, fs = _fs(spark, log_dir)
-    if not fs.exists(root):
-        return {}
+def committed_batches(spark: SparkSession, log_dir: str, batch_id: int | None = None) -> dict[int, str]:
+    """Batch id to committed folder path: of one batch, or of all batches of a log."""
+    name = "b*" if batch_id is None else f"b{batch_id:012d}-*"
+    _, pattern, fs = _fs(spark, f"{log_dir.rstrip('/')}/{name}/_SUCCESS")
     out: dict[int, str] = {}
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("b") and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.setdefault(int(name[1:13]), f"{log_dir.rstrip('/')}/{name}")
+    for status in fs.globStatus(pattern) or []:
+        folder = status.getPath().getParent().getName()
+        out.setdefault(int(folder[1:13]), f"{log_dir.rstrip('/')}/{folder}")
     return out
 
 
 def write_batch_once(df: DataFrame, log_dir: str, batch_id: int) -> None:
     """Write one micro-batch's rows to its own folder unless already committed."""
     spark = df.sparkSession
-    if batch_id in committed_batches(spark, log_dir):
+    if committed_batches(spark, log_dir, batch_id):
         return
     df.write.mode("errorifexists").parquet(
         f"{log_dir.rstrip('/')}/b{batch_id:012d}-{uuid.uuid4().hex[:8]}")

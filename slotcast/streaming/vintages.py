@@ -1,12 +1,10 @@
 """The newest vintage of every slot, kept up to date while history rows stream in.
 
-Per-slot state lives in the streaming aggregation: the greatest
-(retrieval_time, pull_id) struct seen so far for each (location_id, dates).
-A row that arrives after a newer vintage of its slot cannot raise that
-maximum, so it never replaces it, and there is no watermark, so nothing is
-dropped for lateness. Each micro-batch's changed slots are appended to a
-change log, exactly once per batch; the keyed current-forecast table is the
-newest logged row of every slot.
+Each micro-batch is merged into the current-forecast table (see
+`slotcast.sources.keyed`), which holds one row per slot and is all the memory
+there is. A row that arrives after a newer vintage of its slot changes nothing,
+however late it comes, and a batch that is replayed after a restart gives the
+same table again.
 """
 
 from __future__ import annotations
@@ -14,15 +12,11 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from slotcast.operators.vintages import latest_vintage
 from slotcast.schemas import HISTORY, HISTORY_COLUMNS
-from slotcast.streaming.batches import read_log, write_batch_once
-
-_OTHER = [c for c in HISTORY_COLUMNS if c not in ("location_id", "dates", "retrieval_time",
-                                                   "pull_id")]
+from slotcast.sources.keyed import merge_rows, read_keyed
 
 
 def history_stream(spark: SparkSession, source_dir: str,
@@ -34,31 +28,21 @@ def history_stream(spark: SparkSession, source_dir: str,
     return reader.parquet(source_dir)
 
 
-def newest_per_slot(rows: DataFrame) -> DataFrame:
-    """Streaming aggregation: per slot, the row with the greatest (retrieval_time, pull_id)."""
-    best = F.max(F.struct("retrieval_time", "pull_id", *_OTHER)).alias("_best")
-    agg = rows.groupBy("location_id", "dates").agg(best)
-    return agg.select("location_id", "dates", *[F.col(f"_best.{c}").alias(c)
-                                                 for c in ["retrieval_time", "pull_id", *_OTHER]])
-
-
-def start_latest_vintage(spark: SparkSession, source_dir: str, log_dir: str, checkpoint: str,
+def start_latest_vintage(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str,
                          available_now: bool = True,
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the stream that logs every slot whose newest vintage changed."""
-    updates = newest_per_slot(history_stream(spark, source_dir, max_files_per_trigger))
-
+    """Start the stream that merges arriving rows into the table at `table_dir`."""
     def run(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(batch.select(*HISTORY_COLUMNS), log_dir, batch_id)
+        merge_rows(batch.sparkSession, table_dir, latest_vintage(batch))
 
-    writer = (updates.writeStream.outputMode("update").foreachBatch(run)
-              .option("checkpointLocation", checkpoint)
+    writer = (history_stream(spark, source_dir, max_files_per_trigger).writeStream
+              .foreachBatch(run).option("checkpointLocation", checkpoint)
               .queryName(f"latest_vintage_{uuid.uuid4().hex[:6]}"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute")
     return writer.start()
 
 
-def current_forecasts(spark: SparkSession, log_dir: str) -> DataFrame:
-    """The keyed current-forecast table: the newest logged row of every slot."""
-    return latest_vintage(read_log(spark, log_dir, HISTORY))
+def current_forecasts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current-forecast table: the newest vintage of every slot so far."""
+    return read_keyed(spark, table_dir).select(*HISTORY_COLUMNS)

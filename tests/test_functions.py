@@ -7,11 +7,14 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from slotcast.functions import (
+    as_day,
+    as_second,
     celsius,
     epoch_to_local,
     escape_html,
     kilometres,
     local_wall_time,
+    parse_wall_time,
     percent,
     title_case,
     unwrap,
@@ -89,3 +92,12 @@ def test_day_and_second_text_and_unpadded_hours(spark):
     assert got[0][0] == dt.datetime(2024, 1, 20, 7) and got[0][2] == "2024-01-20 07:00:00"
     assert got[1][1] == "2024-01-20" and got[1][2] == "2024-01-20 16:05:09"
     assert got[2][0] is None
+
+
+def test_wall_times_that_the_session_zone_skips_stay_as_they_are(spark):
+    # 02:30 on this day does not exist in New York, the tests' session zone.
+    df = spark.createDataFrame([("2024-03-10 02:30:00",), ("2024-01-20 7:00:00",), ("soon",)], "s string")
+    parsed = parse_wall_time("s")
+    got = df.select(as_second(parsed), as_day(parsed)).collect()
+    assert [tuple(r) for r in got] == [("2024-03-10 02:30:00", "2024-03-10"), ("2024-01-20 07:00:00", "2024-01-20"),
+                                       (None, None)]

@@ -15,7 +15,7 @@ from slotcast.operators.maintenance import compact, merge_current, unseen_rows
 from slotcast.operators.vintages import latest_vintage
 from slotcast.plans import storage
 from slotcast.schemas import HISTORY_COLUMNS, PULLS
-from slotcast.sources import csvio, raw
+from slotcast.sources import csvio, keyed, raw
 from slotcast.sources.history import current_version, read_current, read_history, write_version
 from slotcast.sources.tables import Tables
 
@@ -133,3 +133,76 @@ def test_whole_payload_files_decode_like_landed_bodies(spark, sf0001, out):
     got = I.ingest_3h(rows)[0]
     want = I.ingest_3h(t_.pulls.where(F.col("pull_id") == row.pull_id))[0]
     assert _bag(got) == _bag(want)
+
+
+def test_merge_rewrites_only_touched_dates_and_survives_a_failure(spark, out, monkeypatch):
+    old = [history_row(1, t(f"2024-03-1{d} 07:00"), t("2024-03-09 20:00"), 5) for d in range(3)]
+    keyed.merge_rows(spark, out, history(spark, old))
+    before = set(keyed.read_keyed(spark, out).inputFiles())
+    newer = history_row(1, t("2024-03-11 07:00"), t("2024-03-10 20:00"), 6, temperature=300.0)
+    older = history_row(1, t("2024-03-11 07:00"), t("2024-03-08 20:00"), 9, temperature=200.0)
+    with monkeypatch.context() as broken:
+        broken.setattr(keyed, "write_version", lambda *a, **k: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            keyed.merge_rows(spark, out, history(spark, [newer]))
+    assert set(keyed.read_keyed(spark, out).inputFiles()) == before
+    for _ in range(2):
+        keyed.merge_rows(spark, out, history(spark, [newer, older]))
+    after = set(keyed.read_keyed(spark, out).inputFiles())
+    assert len(before & after) == 2 and len(after) == 3
+    assert _bag(keyed.read_keyed(spark, out)) == _bag(history(spark, [old[0], newer, old[2]]))
+
+
+def test_empty_text_and_nulls_stay_apart_in_csv(spark, out):
+    rows = history(spark, [history_row(1, t("2024-03-10 07:00"), t("2024-03-09 20:00"), 5, weather_description=text)
+                           for text in ("", None, " a, \"b\"\nc ", "x\r\ny", "null")])
+    csvio.write_clean(rows, f"{out}/clean")
+    assert _bag(csvio.read_clean(spark, f"{out}/clean")) == _bag(rows)
+    report = rows.select("location_id", "weather_description", "dates")
+    csvio.export_report(report, f"{out}/report", order=["dates"])
+    assert _bag(csvio.read_report(spark, f"{out}/report", report.schema)) == _bag(report)
+
+
+def test_files_without_pull_ids_load_as_copies(spark, data_root, out):
+    base = os.path.join(data_root, "odd")
+    loaded = storage.load_clean_csv_without_pull_id(spark, base, out)
+    columns = csvio.HISTORY_FILE.fieldNames()
+    assert _bag(loaded, columns) == _bag(Tables(spark, base).history, columns)
+    assert loaded.filter("pull_id is null").isEmpty()
+    once = loaded.distinct().count()
+    assert once == loaded.select(*columns).distinct().count() == loaded.select("pull_id").distinct().count()
+    csvio.load_history(spark, f"{out}/clean_csv", f"{out}/history", pull_ids=False)
+    assert read_history(spark, f"{out}/history").select(*HISTORY_COLUMNS).distinct().count() == once
+
+
+def test_daily_rows_survive_their_csv(spark, sf001, out):
+    got = storage.export_clean_daily_csv(spark, sf001, out)
+    assert _bag(got) == _bag(I.ingest_daily(Tables(spark, sf001).daily_pulls)[0].drop("pull_id"))
+    header = open(glob.glob(f"{out}/part-*.csv")[0]).readline().strip()
+    assert header == ("location_id,dates,temperature_day,temperature_night,humidity,wind,weather_description,"
+                      "pop,retrieval_time")
+
+
+def test_a_stopped_append_is_completed(spark, sf0001, out):
+    from slotcast.sources import pulls as P
+    decoded = f"{out}/decoded"
+    I.earliest_landing(I.decode_3h(Tables(spark, sf0001).pulls)).write.parquet(decoded)
+    decoded = spark.read.parquet(decoded)
+    rows = I.valid_rows(decoded, HISTORY_COLUMNS)
+    # What a crash leaves behind: the files of one slot date, and nothing marked as finished.
+    day = rows.agg(F.min(F.to_date("dates"))).first()[0]
+    P.append_history(rows.where(F.to_date("dates") == day), f"{out}/h")
+    for _ in range(2):
+        P.append_pulls(decoded, P.FEED_3H, f"{out}/h", f"{out}/q")
+        assert _bag(read_history(spark, f"{out}/h").select(*HISTORY_COLUMNS)) == _bag(rows)
+        assert spark.read.parquet(f"{out}/q").count() == I.rejected(decoded).count()
+
+
+def test_slots_far_from_the_fetch_are_not_repeated(spark, sf0001, out):
+    from slotcast.sources import pulls as P
+    decoded = I.earliest_landing(I.decode_3h(Tables(spark, sf0001).pulls)).where("reason is null").limit(1)
+    moved = F.transform("rows", lambda r: r.withField("dates", r["dates"] + F.expr("INTERVAL 20 DAYS")))
+    decoded.withColumn("rows", moved).write.parquet(f"{out}/decoded")
+    for _ in range(2):
+        P.append_pulls(spark.read.parquet(f"{out}/decoded"), P.FEED_3H, f"{out}/h", f"{out}/q")
+        assert read_history(spark, f"{out}/h").count() == 40
