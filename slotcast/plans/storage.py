@@ -89,7 +89,7 @@ def load_history_from_csv(spark: SparkSession, base_dir: str, out: str | None =
 
 
 def load_clean_csv_without_pull_id(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
-    """Write history as a clean CSV of the original 20 columns, bulk-load it, return the loaded rows.
+    """Write history as a clean CSV of 20 columns, without pull ids, bulk-load it, return the loaded rows.
 
     The load derives each row's pull id from the row, so repeated loads stay
     recognisable as copies.
@@ -101,7 +101,7 @@ def load_clean_csv_without_pull_id(spark: SparkSession, base_dir: str, out: str
 
 
 def export_clean_daily_csv(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
-    """Export the clean daily rows as a CSV of the original nine columns and read it back."""
+    """Export the clean daily rows as a CSV of nine columns and read it back."""
     out = out or f"{run_dir(spark, 'daily_csv')}/clean_csv"
     daily = I.ingest_daily(Tables(spark, base_dir).daily_pulls)[0]
     csvio.write_clean(daily, out, csvio.DAILY_FILE.fieldNames())

@@ -39,7 +39,7 @@ def _options(obj, extra: dict | None = None):
 # default, empty text would be null as well.
 _NULLS = {"nullValue": "\u0000"}
 
-# Clean files of the original layouts carry no pull id.
+# Clean files for exchange carry no pull id.
 HISTORY_FILE = T.StructType([f for f in HISTORY.fields if f.name != "pull_id"])
 DAILY_FILE = T.StructType([f for f in DAILY.fields if f.name != "pull_id"])
 
@@ -69,7 +69,7 @@ def with_row_id(rows: DataFrame) -> DataFrame:
 def load_history(spark: SparkSession, csv_path: str, table_path: str, pull_ids: bool = True) -> None:
     """Bulk-append a clean CSV into the history table, partitioned by slot date.
 
-    Without `pull_ids` the file has the 20 columns of the original layout.
+    Without `pull_ids` the file has 20 columns.
 
     The read fails fast on a malformed row, and the append is one write job,
     so a bad file fails the whole load and commits nothing.

@@ -57,7 +57,7 @@ class HttpTransport:
             with urllib.request.urlopen(url, timeout=self.timeout) as resp:
                 text = resp.read().decode("utf-8", errors="replace")
                 if feed == "daily":
-                    # The daily feed has always been landed as the JSON text of the body.
+                    # The daily feed is landed as the JSON text of the body.
                     text = json.dumps(text)
                 return resp.status, text
         except urllib.error.HTTPError as err:
