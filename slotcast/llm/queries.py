@@ -7,21 +7,22 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotcast.llm import (contamination, extraction, language_model, mixing, near_duplicates, pseudonyms,
-                          quality, sharding, tokens, vectors)
+from slotcast.llm import (contamination, extraction, language_model, mixing, near_duplicates, packing, pseudonyms,
+                          quality, search, sharding, tokens, vectors)
 from slotcast.sources.tables import read_table
 
 SHARDS = 8
 CONTEXT_TOKENS = 2048
 
 
-def document_token_counts(spark: SparkSession, base_dir: str, vocabulary: str | None = None) -> DataFrame:
-    """Tokens of every document, and which are longer than the context window.
+def _default_vocabulary() -> str:
+    """The lower-casing vocabulary in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
-    `vocabulary` defaults to the lower-casing vocabulary in the folder that the
-    environment variable TOKENIZER_DIR names.
-    """
-    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+def document_token_counts(spark: SparkSession, base_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Tokens of every document, and which are longer than the context window."""
+    vocabulary = vocabulary or _default_vocabulary()
     docs = read_table(spark, base_dir, "documents")
     text = F.coalesce("text", F.lit(""))
     return (docs.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"),
@@ -107,3 +108,17 @@ def page_main_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     pages = read_table(spark, base_dir, "pages")
     return (pages.select("page_id", "url", extraction.main_text(spark, F.col("html")).alias("text"))
             .withColumn("n_chars", F.char_length("text").cast("long")))
+
+
+def document_packing(spark: SparkSession, base_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Where every piece of every document stands in the training sequences, with a checksum of its tokens."""
+    pieces = packing.packed_texts(read_table(spark, base_dir, "documents"), vocabulary or _default_vocabulary())
+    return pieces.select(F.col("id").alias("doc_id"), "start", F.expr("octet_length(ids) div 4").alias("length"),
+                         F.crc32("ids").alias("ids_crc32"), F.col("text_tokens").alias("doc_tokens"),
+                         "sequence_id", "offset")
+
+
+def benchmark_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best, to look into likely leaks by hand."""
+    found = search.best_matches(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+    return found.select(F.col("query").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")

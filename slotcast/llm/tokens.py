@@ -108,7 +108,7 @@ def read_vocabulary(path: str) -> dict:
     """A JSON vocabulary with lower-casing, a split pattern and byte-pair merges."""
     with open(path, encoding="utf-8") as f:
         model = json.load(f)
-    kinds = [n["type"] for n in model["normalizer"]["normalizers"]]
+    kinds = [n["type"] for n in (model["normalizer"] or {}).get("normalizers", [])]
     if model["model"]["type"] != "BPE" or kinds != ["NFC", "Replace", "Lowercase"]:
         raise ValueError(f"{path}: not a lower-casing byte-pair vocabulary")
     return {k: model[k] for k in ("added_tokens", "pre_tokenizer")} | {

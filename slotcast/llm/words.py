@@ -17,6 +17,7 @@ SLICE_BYTES = 1 << 19
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
+AS_WRITTEN = np.arange(256, dtype=np.uint8)
 
 # Words are runs of anything but ASCII white space.
 NOT_SPACE = np.ones(256, dtype=bool)
@@ -87,10 +88,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8), bounds
 
 
-def hashed_words(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE) -> Iterator[Words]:
-    """Lower-case A-Z and hash the words of every text, some texts at a time.
+def hashed_words(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE, letters: np.ndarray = LOWER) -> Iterator[Words]:
+    """Hash the words of every text, some texts at a time.
 
-    A slice holds about half a megabyte of text, or one longer text.
+    A slice holds about half a megabyte of text, or one longer text. `letters`
+    lower-cases A-Z or, as `AS_WRITTEN`, tells words apart by case.
     """
     data, bounds = text_bytes(texts)
     first, n = 0, len(bounds) - 1
@@ -98,12 +100,13 @@ def hashed_words(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE) -> Iterato
         last = int(np.searchsorted(bounds, bounds[first] + SLICE_BYTES, side="right")) - 1
         last = min(n, max(last, first + 1))
         yield _slice(data[bounds[first]:bounds[last]], bounds[first:last + 1] - bounds[first],
-                     first, word_bytes)
+                     first, word_bytes, letters)
         first = last
 
 
-def _slice(raw: np.ndarray, rows: np.ndarray, first: int, word_bytes: np.ndarray) -> Words:
-    data = LOWER[raw]
+def _slice(raw: np.ndarray, rows: np.ndarray, first: int, word_bytes: np.ndarray,
+           letters: np.ndarray) -> Words:
+    data = letters[raw]
     inside = np.zeros(len(data) + 1, dtype=bool)
     inside[:-1] = word_bytes[data]
     begins, stops = inside.copy(), inside.copy()
