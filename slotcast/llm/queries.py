@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.llm import (contamination, extraction, language_model, mixing, near_duplicates, packing, pseudonyms,
-                          quality, search, sharding, tokens, vectors)
+                          quality, repeats, search, sharding, tokens, vectors)
 from slotcast.sources.tables import read_table
 
 SHARDS = 8
@@ -122,3 +122,18 @@ def benchmark_search(spark: SparkSession, base_dir: str) -> DataFrame:
     """The twenty documents that match each benchmark item best, to look into likely leaks by hand."""
     found = search.best_matches(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
     return found.select(F.col("query").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs in every document, its longest one, and checksums of all runs and of what is left."""
+    line = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    # The longest run; of equally long ones the first, then the one with the smallest period.
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r.length.alias("length"), (-r.start).alias("before"),
+                                                                 (-r.period).alias("shorter"))))
+    return (repeats.periodic_runs(docs).withColumn("longest", longest)
+            .select(F.col("id").alias("doc_id"), F.size("runs").cast("long").alias("n_runs"),
+                    (-F.col("longest.before")).alias("start"), "longest.length",
+                    (-F.col("longest.shorter")).alias("period"),
+                    F.expr("1000 * longest.length div -longest.shorter").alias("exponent_milli"),
+                    F.sha2(F.array_join(line, ""), 256).alias("runs_sha256"),
+                    F.sha2("collapsed", 256).alias("collapsed_sha256")))
