@@ -9,6 +9,7 @@ the comparison within cells exact.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,10 +21,14 @@ from slotcast.llm.components import components
 from slotcast.llm.staging import staged
 
 SIMILAR = 0.98
-#: Vectors that the centres are fitted on, at most; every vector is then assigned to a cell.
+#: Vectors that the centres are fitted on, or eight for every cell if those are more. Every vector is
+#: then assigned to a cell.
 SAMPLE = 20_000
-#: Vectors of one label per cell that the number of cells aims at, and the most cells.
-CELL_ROWS, MOST_CELLS = 4096, 1024
+#: Vectors of one label per cell that the number of cells aims at. Beyond its square, cells and vectors
+#: per cell grow alike, which keeps the work of assigning and comparing in balance.
+CELL_ROWS = 4096
+#: Cosines between vectors and centres that a task works out at a time.
+COSINES = 1 << 22
 #: Vectors on either side of one matrix product.
 BLOCK_ROWS = 2048
 
@@ -41,22 +46,21 @@ def spherical_kmeans(vectors: np.ndarray, cells: int, rounds: int = 12, seed: in
     return centres
 
 
-def unit_vectors(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Row numbers of usable vectors, and those vectors at length one in double precision.
+def unit_vectors(vectors: pa.Array) -> list[bytes | None]:
+    """Each vector at length one, as the bytes of its double-precision parts; null if it isn't usable.
 
     Null and empty vectors, vectors with null or non-finite parts, and vectors
     of length zero aren't usable.
     """
-    rows, out = [], []
+    out: list[bytes | None] = [None] * len(vectors)
     for i, v in enumerate(vectors):
         if v.is_valid and len(v.values) and not v.values.null_count:
             x = v.values.to_numpy(zero_copy_only=False).astype(np.float64)
             largest = np.abs(x).max()
             if np.isfinite(largest) and largest > 0:
                 x = x / largest
-                rows.append(i)
-                out.append(x / np.sqrt(x @ x))
-    return np.array(rows, dtype=np.int64), np.array(out)
+                out[i] = (x / np.sqrt(x @ x)).tobytes()
+    return out
 
 
 def _block_links(block: pa.Table) -> pa.Table:
@@ -93,8 +97,9 @@ def near_vectors(rows: DataFrame, id_column: str = "vec_id", vector_column: str
     Vectors with the same label, which isn't null, are linked if their cosine is
     0.98 or more. `n_links` counts linked vectors, `component_id` is the smallest
     id that links lead to, and `kept` marks that vector. Unusable vectors link
-    with nothing. Ids are whole numbers, one per row. Vectors of different
-    lengths are never linked.
+    with nothing, and vectors of different lengths are never linked. Ids are whole
+    numbers. Every row gives one row, also if ids repeat: rows that repeat an id
+    and its vector link with each other. Rows without an id link with nothing.
 
     Equal vectors are compared as one, and crowded cells are compared in blocks
     that spread over tasks, so no task holds a whole cell.
@@ -105,19 +110,18 @@ def near_vectors(rows: DataFrame, id_column: str = "vec_id", vector_column: str
 
     def normalised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            usable, vectors = unit_vectors(batch.column("vector"))
-            kept = batch.take(pa.array(usable))
             yield pa.RecordBatch.from_arrays(
-                [kept.column("id"), kept.column("label"), pa.array([v.tobytes() for v in vectors], pa.binary())],
+                [batch.column("id"), batch.column("label"), pa.array(unit_vectors(batch.column("vector")), pa.binary())],
                 ["id", "label", "vector"])
 
-    usable = staged(rows.filter("label is not null and id is not null")
-                    .mapInArrow(normalised, "id long, label string, vector binary"), "vectors")
-    distinct = staged(usable.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")),
-                      "distinct_vectors")
+    units = staged(rows.mapInArrow(normalised, "id long, label string, vector binary"), "vectors")
+    # From here to the end, `id` is a hash that stands for all rows with the same label and vector.
+    distinct = staged(units.filter("label is not null and id is not null and vector is not null")
+                      .groupBy("label", "vector").agg(F.min("id").alias("least"), F.count("*").alias("copies"))
+                      .withColumn("id", F.xxhash64("label", "vector")), "distinct_vectors")
     largest = distinct.groupBy("label").count().agg(F.max("count")).first()[0] or 0
-    sample = distinct.orderBy(F.xxhash64("id")).limit(SAMPLE).select("vector").toArrow()["vector"].to_pylist()
-    cells = min(MOST_CELLS, -(-largest // CELL_ROWS))
+    cells = min(-(-largest // CELL_ROWS), max(CELL_ROWS, math.isqrt(largest)))
+    sample = distinct.orderBy("id").limit(max(SAMPLE, 8 * cells)).select("vector").toArrow()["vector"].to_pylist()
     # Vectors of a length that the sample misses all go to one cell.
     centres = spark.sparkContext.broadcast({
         size: spherical_kmeans(np.stack([np.frombuffer(v) for v in sample if len(v) == size]), cells)
@@ -128,20 +132,23 @@ def near_vectors(rows: DataFrame, id_column: str = "vec_id", vector_column: str
         for batch in batches:
             vectors = batch.column("vector")
             lengths = np.array([len(v.as_py()) for v in vectors])
-            for length in np.unique(lengths):
-                rows = np.flatnonzero(lengths == length)
-                x = np.stack([np.frombuffer(vectors[i].as_py(), dtype=np.float64) for i in rows.tolist()])
-                middle = centres.value.get(length, np.zeros((1, x.shape[1])))
-                cosines, apart = x @ middle.T, np.linalg.norm(middle[:, None] - middle[None, :], axis=2)
-                best = cosines.argmax(axis=1)
-                behind = cosines[np.arange(len(x)), best][:, None] - cosines
-                row, cell = np.nonzero(behind <= reach * apart[best] + 1e-12)
-                taken = batch.take(pa.array(rows[row]))
-                yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(cell), pa.array(best[row] == cell)],
-                                                 [*batch.schema.names, "cell", "home"])
+            for length in np.unique(lengths).tolist():
+                same = np.flatnonzero(lengths == length)
+                middle = centres.value.get(length, np.zeros((1, length // 8)))
+                step = max(1, COSINES // len(middle))
+                for rows in (same[i:i + step] for i in range(0, len(same), step)):
+                    x = np.stack([np.frombuffer(vectors[i].as_py()) for i in rows.tolist()])
+                    cosines = x @ middle.T
+                    best = cosines.argmax(axis=1)
+                    apart = np.sqrt(np.maximum(0, 2 - 2 * (middle[best] @ middle.T)))
+                    behind = cosines[np.arange(len(x)), best][:, None] - cosines
+                    row, cell = np.nonzero(behind <= reach * apart + 1e-7)
+                    taken = batch.take(pa.array(rows[row]))
+                    yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(cell), pa.array(best[row] == cell)],
+                                                     [*batch.schema.names, "cell", "home"])
 
     placed = staged(distinct.mapInArrow(
-        assigned, "label string, vector binary, id long, copies long, cell long, home boolean")
+        assigned, "label string, vector binary, least long, copies long, id long, cell long, home boolean")
         .withColumn("size", F.length("vector")), "cells")
     key = ["label", "size", "cell"]
     blocks = placed.groupBy(*key).agg(F.ceil(F.count_if("home") / BLOCK_ROWS).alias("member_blocks"),
@@ -162,10 +169,13 @@ def near_vectors(rows: DataFrame, id_column: str = "vec_id", vector_column: str
     counts = compared.filter("to is null").groupBy("id").agg(F.sum("linked").alias("linked"))
     groups = components(compared.filter("to is not null").select("id", "to"))
     found = staged(distinct.join(counts, "id", "left").join(groups, "id", "left").select(
-        "label", "vector", (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("component", "id").alias("component_id")), "vector_groups")
-    linked = usable.join(found, ["label", "vector"]).select("id", "n_links", "component_id")
-    return (rows.select("id").join(linked, "id", "left")
-            .select("id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-                    F.coalesce("component_id", "id").alias("component_id"))
-            .withColumn("kept", F.coalesce(F.col("id") == F.col("component_id"), F.lit(True))))
+        "label", "vector", "least", (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        F.coalesce("component", "id").alias("component")), "vector_groups")
+    named = found.groupBy("component").agg(F.min("least").alias("component_id"))
+    linked = found.join(named, "component").select("label", "vector", "n_links", "component_id")
+    has_id = F.col("id").isNotNull()
+    return (units.join(linked, ["label", "vector"], "left")
+            .select("id", F.when(has_id, F.col("n_links")).alias("n_links"),
+                    F.when(has_id, F.coalesce("component_id", "id")).alias("component_id"))
+            .select("id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), "component_id",
+                    F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)).alias("kept")))

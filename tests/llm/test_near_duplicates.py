@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import numpy as np
 
+from slotcast.llm import vectors
 from slotcast.llm.components import components
 from slotcast.llm.near_duplicates import near_duplicates
 from slotcast.llm.vectors import near_vectors
@@ -96,3 +98,18 @@ def test_vectors_match_brute_force(spark):
     assert {i: r.component_id for i, r in got.items()} == expected
     assert {i: r.n_links for i, r in got.items()} == {a: sum(linked(a, b) for b in labels) for a in labels}
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>, label int")).count() == 0
+
+
+def test_repeated_vector_ids_and_cells_that_split(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "CELL_ROWS", 8)
+    schema = "vec_id long, embedding array<double>, label int, least string"
+    rows = [(1, [1.0, 0.0], 1, "own"), (1, [2.0, 0.0], 1, "own"), (1, [0.0, 1.0], 1, "own"), (4, [0.01, 1.0], 1, "own"),
+            (None, [1.0, 0.0], 1, "own"), (6, None, 1, "own"), (6, None, 1, "own"), (0, [1.0, 0.0, 0.0], 1, "own")]
+    turns = np.linspace(0, 3, 120)
+    rows += [(100 + i, [5 * math.cos(a), 5 * math.sin(a)], 2, "own") for i, a in enumerate(turns)]
+    got = sorted(map(tuple, near_vectors(spark.createDataFrame(rows, schema)).collect()), key=repr)
+    assert [r for r in got if (r[0] or 0) < 100] == sorted([
+        (1, 1, 1, True), (1, 1, 1, True), (1, 1, 1, True), (4, 1, 1, False), (None, 0, None, True),
+        (6, 0, 6, True), (6, 0, 6, True), (0, 0, 0, True)], key=repr)
+    near = [sum(math.cos(a - b) >= 0.98 for b in turns) - 1 for a in turns]
+    assert [r[1] for r in got if (r[0] or 0) >= 100] == near
