@@ -56,6 +56,11 @@ def local_wall_time(instant: Column | str, offset_seconds: Column | str) -> Colu
     return epoch_to_local(F.unix_seconds(_col(instant)), offset_seconds)
 
 
+def first_morning(ts: Column | str, hour: int = 6) -> Column:
+    """The first date on which a wall time has passed by `hour` o'clock, that moment included."""
+    return F.date_add(F.to_date(_col(ts) - F.expr(f"INTERVAL '{hour * 3600}.000001' SECOND")), 1)
+
+
 def as_day(ts: Column | str) -> Column:
     """A wall time or date as 'yyyy-MM-dd' text."""
     return F.substring(_col(ts).cast("string"), 1, 10)

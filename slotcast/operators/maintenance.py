@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from slotcast.functions.time import first_morning
 from slotcast.operators.vintages import latest_vintage
 from slotcast.schemas import HISTORY_COLUMNS
 
@@ -45,9 +46,7 @@ def archive(history: DataFrame, hour: int = 6) -> DataFrame:
     Days of retrieval end at that hour, so what a morning's report was made of
     can still be found, and archiving an archive changes nothing.
     """
-    morning = F.date_add(F.to_date(F.col("retrieval_time") - F.expr(
-        f"INTERVAL '{hour * 3600}.000001' SECOND")), 1)
     newest = Window.partitionBy("location_id", "dates", "_morning").orderBy(
         F.col("retrieval_time").desc(), F.col("pull_id").desc())
-    return (history.select(*HISTORY_COLUMNS).withColumn("_morning", morning)
+    return (history.select(*HISTORY_COLUMNS).withColumn("_morning", first_morning("retrieval_time", hour))
             .withColumn("_rn", F.row_number().over(newest)).where("_rn = 1").select(*HISTORY_COLUMNS))

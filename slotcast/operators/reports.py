@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from slotcast.functions.text import title_case
 from slotcast.functions.time import TODAY_HOURS, horizon, ntz, outlook_slots, today_slots
 from slotcast.functions.units import celsius, kilometres, percent
+from slotcast.operators.nearest import nearest_places
 from slotcast.operators.subscriptions import active_subscriptions, subscriptions
 from slotcast.operators.vintages import (
     latest_by_join,
@@ -280,3 +281,21 @@ def outlook_nearest_slot(history: DataFrame, subs: DataFrame, report_date, as_of
               .select("location_id", "day", *OUTLOOK_COLUMNS))
     return subs.join(picked, "location_id").select("user_id", "location_id", "day",
                                                    *OUTLOOK_COLUMNS)
+
+
+def reports_from_nearest(slots: DataFrame, subs: DataFrame, locations: DataFrame) -> DataFrame:
+    """Report rows for subscriptions whose own location has none, from the nearest one that has.
+
+    `slots` holds the newest vintage of every slot of the day and is read twice,
+    so it should come from a stored table. The neighbour is sought once per
+    location, not per subscription.
+    """
+    covered = slots.select("location_id").distinct()
+    missing = (locations.join(subs.select("location_id").distinct(), "location_id", "left_semi")
+               .join(covered, "location_id", "left_anti"))
+    nearest = nearest_places(missing, locations.join(covered, "location_id", "left_semi"))
+    rows = nearest.withColumnRenamed("nearest_id", "source_location_id").join(
+        slots.withColumnRenamed("location_id", "source_location_id"), "source_location_id")
+    return subs.join(rows, "location_id").select(
+        "user_id", "location_id", "source_location_id", "distance_km", "dates", "temperature",
+        "weather_description", "humidity", "retrieval_time")

@@ -19,7 +19,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotcast.functions.time import ntz
+from slotcast.functions.time import first_morning, ntz
 
 SLOT_KEY = ["location_id", "dates"]
 ROW_KEY = ["location_id", "dates", "pull_id"]
@@ -83,6 +83,27 @@ def latest_vintage(history: DataFrame, as_of: dt.datetime | str | None = None,
     raise ValueError(f"ties must be 'one' or 'all', not {ties!r}")
 
 
+def newest_each_morning(history: DataFrame, first_day: dt.date, last_day: dt.date, days: int = 5,
+                        hour: int = 6) -> DataFrame:
+    """What every morning's report is made of: for each `report_date`, the newest vintage, known at
+    `hour` o'clock, of every slot of that date and the `days - 1` after it.
+
+    A vintage is the newest one from the first morning that knows it until the one
+    that knows the next. One window over each slot finds these spans, and a slot
+    has a row for each of at most `days` mornings, however often it was forecast.
+    """
+    known, slot_date = first_morning("retrieval_time", hour), F.to_date("dates")
+    # A copy or a tied pull gives way to the next in order, as that one is known on the same morning.
+    by_age = Window.partitionBy(*SLOT_KEY).orderBy("retrieval_time", "pull_id")
+    first = F.greatest("_known", F.date_sub(slot_date, days - 1), F.lit(first_day))
+    last = F.least(F.date_sub("_replaced", 1), slot_date, F.lit(last_day))
+    return (history.where(known <= slot_date).withColumn("_known", known)
+            .withColumn("_replaced", F.lead("_known").over(by_age))
+            .withColumns({"_first": first, "_last": last}).where("_first <= _last")
+            .withColumn("report_date", F.explode(F.sequence("_first", "_last")))
+            .select(*history.columns, "report_date"))
+
+
 def distinct_vintages(history: DataFrame) -> DataFrame:
     """History with copies removed: one row per (location_id, dates, pull_id)."""
     return history.dropDuplicates(ROW_KEY)

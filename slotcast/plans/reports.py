@@ -10,7 +10,7 @@ from slotcast.operators import reports as R
 from slotcast.operators import vintages as V
 from slotcast.operators.ingest import ingest_daily
 from slotcast.operators.subscriptions import active_subscriptions as _active, subscriptions
-from slotcast.plans.session import AS_OF, REPORT_DATE
+from slotcast.plans.session import AS_OF, REPORT_DATE, run_dir, stored
 from slotcast.sources.tables import Tables
 
 
@@ -149,3 +149,13 @@ def outlook_report_nearest_slot(spark: SparkSession, base_dir: str, report_date=
     t = Tables(spark, base_dir)
     subs = subscriptions(t.users, t.user_locations, t.locations)
     return R.outlook_nearest_slot(t.history, subs, report_date, as_of=as_of)
+
+
+def reports_from_nearest_location(spark: SparkSession, base_dir: str, report_date=REPORT_DATE,
+                                  as_of=AS_OF) -> DataFrame:
+    """Today's forecast of the nearest location that has one, for subscribers whose own has none."""
+    t = Tables(spark, base_dir)
+    subs = subscriptions(t.users, t.user_locations, t.locations)
+    slots = V.latest_vintage(V.restrict_days(t.history, [R._day(report_date)]), as_of=as_of).select(
+        "location_id", "dates", "temperature", "weather_description", "humidity", "retrieval_time")
+    return R.reports_from_nearest(stored(slots, f"{run_dir(spark, 'nearest')}/slots"), subs, t.locations)

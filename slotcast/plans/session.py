@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Default parameters of the report jobs: the report day and the moment
 # at which it is built (inclusive cut-off on retrieval_time).
@@ -30,3 +30,9 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, empty folder for one run of `job` inside the shared folder."""
     return f"{shared_dir(spark)}/slotcast/{job}/{uuid.uuid4().hex}"
+
+
+def stored(rows: DataFrame, path: str) -> DataFrame:
+    """Write `rows` as a table and read it back, for steps that read them several times."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
