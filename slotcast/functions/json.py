@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,17 +20,23 @@ def unwrap(text: Column | str) -> Column:
     return F.when(F.ltrim(c).startswith(F.lit('"')), F.get_json_object(c, "$")).otherwise(c)
 
 
+#: Closes the list that a text is decoded in. No text can hold it, as every session has its own.
+_END = uuid.uuid4().hex
+
+
 def decode(text: Column | str, schema: T.StructType) -> Column:
     """The text as a struct if it is one JSON object and nothing else, or null.
 
     A field of the wrong JSON type decodes to null while its siblings keep
     their values; "NaN" is text, not a number. The text is parsed once, as the
-    first of two list entries, so anything after the object shows.
+    first of two list entries, so anything after the object keeps the second from
+    being found. The struct has one more field, `_end`, which means nothing.
     """
-    entries = F.from_json(F.concat(F.lit("["), _col(text), F.lit(",null]")), T.ArrayType(schema),
+    entry = T.StructType([*schema.fields, T.StructField("_end", T.StringType())])
+    entries = F.from_json(F.concat(F.lit("["), _col(text), F.lit(f',{{"_end":"{_END}"}}]')), T.ArrayType(entry),
                           {"allowNonNumericNumbers": "false"})
     alone = F.transform(F.array(entries), lambda e: F.when(
-        (F.size(e) == 2) & F.get(e, F.lit(1)).isNull(), F.get(e, F.lit(0))))
+        (F.size(e) == 2) & (F.get(e, F.lit(1)).getField("_end") == _END), F.get(e, F.lit(0))))
     return F.get(alone, F.lit(0))
 
 

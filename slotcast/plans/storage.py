@@ -14,7 +14,6 @@ from pyspark.sql import types as T
 
 from slotcast.operators import ingest as I
 from slotcast.operators.maintenance import archive, compact, unseen_rows
-from slotcast.operators.vintages import latest_vintage
 from slotcast.plans import reports
 from slotcast.plans.session import run_dir
 from slotcast.schemas import DAILY, HISTORY_COLUMNS
@@ -149,7 +148,7 @@ def upsert_current_forecasts(spark: SparkSession, base_dir: str,
     pulls not yet in history, and return the merged table."""
     t = Tables(spark, base_dir)
     table_dir = table_dir or run_dir(spark, "current")
-    merge_rows(spark, table_dir, latest_vintage(t.history))
+    merge_rows(spark, table_dir, t.history)
     merge_pulls(spark, table_dir, t.pulls, t.history)
     return read_keyed(spark, table_dir).select(*HISTORY_COLUMNS)
 

@@ -1,7 +1,7 @@
 """Append decoded pulls to a table exactly once.
 
 A table has two companions: the quarantine of rejected pulls, and a small table
-of finished pulls, partitioned by fetch date and written last. A pull counts as
+of finished pulls, partitioned by ranges of ids and written last. A pull counts as
 done only when it is in there. If a run stops half way, the next one finds the
 pull unfinished and adds just the rows that are missing; a pull that is landed
 again adds nothing, wherever its slots lie.
@@ -9,11 +9,10 @@ again adds nothing, wherever its slots lie.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.functions.time import utc_date
@@ -21,7 +20,7 @@ from slotcast.operators import ingest as I
 from slotcast.schemas import DAILY, HISTORY_COLUMNS
 from slotcast.sources.history import append_daily, append_history, exists, read_daily, read_history
 
-FINISHED = "pull_id long, fetch_date date"
+FINISHED = "pull_id long, id_range int"
 
 
 @dataclass(frozen=True)
@@ -43,20 +42,23 @@ def finished_path(table_path: str) -> str:
     return f"{folder}/finished_{name}"
 
 
-def finish_all(history: DataFrame, table_path: str) -> None:
-    """List every pull of a complete history as finished, under the local date of its fetch."""
-    (history.select("pull_id", F.to_date("retrieval_time").alias("fetch_date")).distinct()
-     .hint("rebalance", "fetch_date").write.mode("append").partitionBy("fetch_date")
-     .parquet(finished_path(table_path)))
+def _id_range() -> Column:
+    """Ids are given in order of fetching, so the pulls of one run lie in few of these ranges."""
+    return F.pmod(F.expr("pull_id div 1000000"), F.lit(4096)).cast("int").alias("id_range")
 
 
-def _unfinished(decoded: DataFrame, table_path: str, days: list[dt.date]) -> DataFrame:
+def finish_all(rows: DataFrame, table_path: str) -> None:
+    """List every pull that occurs in `rows` as finished, whatever its times."""
+    (rows.select("pull_id", _id_range()).distinct().hint("rebalance", "id_range")
+     .write.mode("append").partitionBy("id_range").parquet(finished_path(table_path)))
+
+
+def _unfinished(decoded: DataFrame, table_path: str) -> DataFrame:
     path = finished_path(table_path)
-    if not days or not exists(decoded.sparkSession, path):
+    if not exists(decoded.sparkSession, path):
         return decoded
-    # Local and UTC dates of one fetch differ by a day at most.
-    near = sorted({day + dt.timedelta(days=k) for day in days for k in (-1, 0, 1)})
-    done = decoded.sparkSession.read.schema(FINISHED).parquet(path).where(F.col("fetch_date").isin(near))
+    ranges = [r[0] for r in decoded.select(_id_range()).distinct().collect()]
+    done = decoded.sparkSession.read.schema(FINISHED).parquet(path).where(F.col("id_range").isin(ranges))
     return decoded.join(done.select("pull_id").distinct(), "pull_id", "left_anti")
 
 
@@ -69,7 +71,7 @@ def append_pulls(decoded: DataFrame, feed: Feed, table_path: str, quarantine_pat
     spark = decoded.sparkSession
     fetch_date = utc_date("fetched_at").alias("fetch_date")
     days = [r[0] for r in decoded.select(fetch_date).distinct().collect()]
-    fresh = _unfinished(decoded, table_path, days)
+    fresh = _unfinished(decoded, table_path)
 
     rows = I.valid_rows(fresh, feed.columns)
     if exists(spark, table_path):
@@ -84,5 +86,4 @@ def append_pulls(decoded: DataFrame, feed: Feed, table_path: str, quarantine_pat
         rejected = rejected.join(stored.select("pull_id").distinct(), "pull_id", "left_anti")
     rejected.write.mode("append").partitionBy("fetch_date").parquet(quarantine_path)
 
-    (fresh.select("pull_id", fetch_date).hint("rebalance", "fetch_date")
-     .write.mode("append").partitionBy("fetch_date").parquet(finished_path(table_path)))
+    finish_all(fresh, table_path)

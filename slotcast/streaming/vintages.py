@@ -14,7 +14,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from slotcast.operators.vintages import latest_vintage
 from slotcast.schemas import HISTORY, HISTORY_COLUMNS
 from slotcast.sources.keyed import merge_rows, read_keyed
 
@@ -33,7 +32,7 @@ def start_latest_vintage(spark: SparkSession, source_dir: str, table_dir: str, c
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the stream that merges arriving rows into the table at `table_dir`."""
     def run(batch: DataFrame, batch_id: int) -> None:
-        merge_rows(batch.sparkSession, table_dir, latest_vintage(batch))
+        merge_rows(batch.sparkSession, table_dir, batch)
 
     writer = (history_stream(spark, source_dir, max_files_per_trigger).writeStream
               .foreachBatch(run).option("checkpointLocation", checkpoint)

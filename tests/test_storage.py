@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import json
 import os
 import uuid
 
@@ -206,3 +207,19 @@ def test_slots_far_from_the_fetch_are_not_repeated(spark, sf0001, out):
     for _ in range(2):
         P.append_pulls(spark.read.parquet(f"{out}/decoded"), P.FEED_3H, f"{out}/h", f"{out}/q")
         assert read_history(spark, f"{out}/h").count() == 40
+
+
+def test_a_pull_that_history_already_has_adds_nothing_whatever_its_times(spark, out):
+    from slotcast.plans.storage import append_new_pulls
+    from slotcast.sources import pulls as P
+    from test_ingest import _body, _pulls
+    landed = _pulls(spark, {1: (200, json.dumps(_body())), 2: (200, json.dumps(_body()))})
+    # An earlier load of the first pull lacks a slot and was stamped ten days later.
+    old = I.ingest_3h(landed.where("pull_id = 1"))[0].orderBy("dates").limit(39).withColumn(
+        "retrieval_time", F.col("retrieval_time") + F.expr("INTERVAL 10 DAYS"))
+    P.append_history(old, f"{out}/h")
+    P.finish_all(old, f"{out}/h")
+    for run in range(2):
+        append_new_pulls(spark, f"{out}/h", landed, f"{out}/q", f"{out}/decoded{run}")
+        counts = read_history(spark, f"{out}/h").groupBy("pull_id").count().collect()
+        assert sorted(map(tuple, counts)) == [(1, 39), (2, 40)]
