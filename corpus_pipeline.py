@@ -41,10 +41,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that benchmark passages make up a twentieth or more of."""
-    found = contamination.contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    dropped = found.filter("contaminated").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that benchmark passages make up a twentieth or more of.
+
+    Only the text decides, so documents go by a hash of it, also those without an id.
+    """
+    by_text = docs.withColumn("_text", F.xxhash64("text"))
+    found = contamination.contamination(by_text.select(F.col("_text").alias("doc_id"), "text"),
+                                        read_table(spark, sf_dir, "benchmark"))
+    dropped = found.filter("contaminated").select(F.col("doc_id").alias("_text")).distinct()
+    return by_text.join(dropped, "_text", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -112,6 +112,9 @@ class Postings:
 
     def _intersect(self, phrases, able, order, sizes, distance):
         row = np.repeat(np.arange(len(able)), sizes)
+        # How many earlier places of the phrase hold the same word: each needs a position of its own.
+        same = phrases[able][:, :, None] == phrases[able][:, None, :]
+        copy = np.tril(same, -1).sum(axis=2)
         rarest = phrases[able, order[:, 0]]
         nth = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         at = self.positions[self.begin[rarest][row] + nth]
@@ -134,7 +137,8 @@ class Postings:
                 key = rank | (first + place)
                 keep = ~there | (self.keys[np.searchsorted(self.keys, key)] == key)
             else:
-                near = self.keys[np.searchsorted(self.keys, rank | low)]
+                place_there = np.searchsorted(self.keys, rank | low) + copy[row, place]
+                near = self.keys[np.minimum(place_there, len(self.keys) - 1)]
                 keep = ~there | (near <= (rank | high))
                 near = np.where(there & keep, near & 0xFFFFFFFF, at)
                 first, last = np.minimum(first, near), np.maximum(last, near)

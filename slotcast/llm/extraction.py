@@ -32,9 +32,13 @@ MIXED = 1.5
 BATCH_NODES = 20_000
 
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s "
-                   "samp small span strike strong sub sup time tt u var wbr br input button select".split())
+                   "samp small span strike strong sub sup time tt u var wbr br input button select "
+                   "math maction menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mroot mrow ms mspace msqrt "
+                   "mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = frozenset("script style title textarea noscript template iframe svg math object select head".split())
+#: Elements whose content isn't text of the page. They may stand within a sentence, except for the first two.
+HIDDEN = frozenset("head title script style textarea noscript template iframe svg object select annotation "
+                   "annotation-xml".split())
 CLOSED_BY = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr", "table"),
              "th": ("tr", "table"), "option": ("select",), "tbody": ("table",), "thead": ("table",)}
 SIBLINGS = {"dt": "dd", "dd": "dt", "td": "th", "th": "td", "tbody": "thead"}
@@ -82,8 +86,11 @@ class Page:
             if match[2] is None:
                 continue
             closing, tag = match[1], match[2].lower()
-            if tag in HIDDEN and not closing:
-                flush()
+            if tag in HIDDEN:
+                if closing or (tag == "svg" and match[3].endswith("/")):
+                    continue
+                if tag in ("head", "title"):
+                    flush()
                 if tag not in hidden:
                     hidden[tag] = re.compile(rf"</{tag}\b[^>]*>", re.I)
                 end = hidden[tag].search(source, at)

@@ -3,8 +3,8 @@
 Sources get targets by weight, capped at a number of repeats. Equal-sized blocks
 are then apportioned by highest quotients target / (2k + 1), which gives every
 source an integer number of blocks in every shard of the mix. Each source lays
-its documents out in a seeded random order and gives its first blocks, going
-round again if its quota is larger than the source.
+its documents out in a seeded random order, and the shards take their blocks one
+after another, going round again if the quotas are larger than the source.
 
 Everything is built-in DataFrame operations.
 """
@@ -91,16 +91,19 @@ def shard_quotas(targets: DataFrame, block_words: int = BLOCK_WORDS, shards: int
 
 def mixed(rows: DataFrame, source: Column, size: Column, repeats: int = 2, seed: int = 0,
           block_words: int = BLOCK_WORDS, shards: int = SHARDS, **targets) -> DataFrame:
-    """`rows` with `size`, `source_size`, `target` and `taken`, the words the mix takes.
+    """`rows` with `size`, `source_size`, `target`, `taken`, the words the mix takes, and `shard_words`.
 
     `taken` counts repeats and is never more than `repeats` times the size; the
     last block of a source may cut a document. Per source it adds up to the
-    target within a block or so. `copies` counts the document's uses, a cut one
-    included; a document without words is used in full rounds only. The same rows and seed give the same mix; repeated rows count one
-    by one; null sources form one source; columns of these names are replaced.
+    target within a block or so. `shard_words` says how many of these words go to
+    each shard; per source and shard, that is the shard's quota of blocks.
+    `copies` counts the document's uses, a cut one included; a document without
+    words is used in full rounds only. The same rows and seed give the same mix;
+    repeated rows count one by one; null sources form one source; columns of these
+    names are replaced.
     """
     names = [n for n in rows.columns
-             if n not in ("size", "source_size", "target", "taken", "copies")]
+             if n not in ("size", "source_size", "target", "taken", "shard_words", "copies")]
     rows = rows.select(F.struct(*names).alias("_row"), source.alias("source"), size.alias("size"),
                        F.xxhash64(F.to_json(F.struct(*names)), F.lit(seed)).alias("_order"))
     # A source's name as a join key that is never null.
@@ -112,12 +115,16 @@ def mixed(rows: DataFrame, source: Column, size: Column, repeats: int = 2, seed:
     targeted = source_targets(sums.groupBy("_source", "source")
                               .agg(F.sum("part_size").alias("source_size")),
                               repeats=repeats, **targets)
-    blocks = (shard_quotas(targeted, block_words, shards)
-              .groupBy("source_no").agg(F.sum("blocks").alias("blocks")))
-    quotas = targeted.join(blocks, "source_no", "left").select(
-        "_source", "source_size", "target",
-        F.least(F.coalesce("blocks", F.lit(0)) * block_words,
-                F.col("source_size") * repeats).alias("_quota"))
+    # Where each shard's blocks end in the source's order, counted on over the rounds.
+    so_far = Window.partitionBy("source_no").orderBy("shard")
+    ends = (shard_quotas(targeted, block_words, shards).withColumn("end", F.sum("blocks").over(so_far))
+            .groupBy("source_no").agg(F.array_sort(F.collect_list("end")).alias("_ends")))
+    most = F.col("source_size") * repeats
+    quotas = (targeted.join(ends, "source_no", "left")
+              .withColumn("_ends", F.coalesce("_ends", F.array_repeat(F.lit(0).cast("long"), shards)))
+              .select("_source", "source_size", "target",
+                      F.transform("_ends", lambda end: F.least(end * block_words, most)).alias("_ends"))
+              .withColumn("_quota", F.element_at("_ends", -1)))
     earlier = Window.partitionBy("_source").orderBy("_part")
     parts = (sums.withColumn("_before", F.sum("part_size").over(earlier) - F.col("part_size"))
              .select("_source", "_part", "_before").join(quotas, "_source"))
@@ -129,7 +136,15 @@ def mixed(rows: DataFrame, source: Column, size: Column, repeats: int = 2, seed:
               .withColumn("_start", F.col("_start") + F.col("_before")))
     rounds = F.when(F.col("source_size") > 0, F.expr("_quota div source_size")).otherwise(0)
     rest = F.col("_quota") - rounds * F.col("source_size") - F.col("_start")
-    return placed.select(
+
+    def words_before(end: Column) -> Column:
+        """The document's words among the source's first `end`."""
+        return sum((F.greatest(F.lit(0), F.least(end - F.col("_start") - turn * F.col("source_size"), "size"))
+                    for turn in range(repeats)), F.lit(0)).cast("long")
+
+    up_to = F.transform("_ends", words_before)
+    shard_words = F.transform("_up_to", lambda n, i: n - F.when(i > 0, F.get("_up_to", i - 1)).otherwise(0))
+    return placed.withColumn("_up_to", up_to).select(
         *(F.col("_row").getField(n).alias(n) for n in names), "size", "source_size", "target",
-        (rounds * F.col("size") + F.greatest(F.lit(0), F.least(rest, "size"))).alias("taken"),
+        F.element_at("_up_to", -1).alias("taken"), shard_words.alias("shard_words"),
         (rounds + F.when((rest > 0) & (F.col("size") > 0), 1).otherwise(0)).cast("int").alias("copies"))

@@ -118,21 +118,40 @@ class Classifier:
         return self._forward(self._scaled(x))[1]
 
 
+def share_of_good(good: np.ndarray, web: np.ndarray, seed: int = 0) -> float:
+    """Estimate how many of the `web` texts are good, from features of trusted good ones alone.
+
+    A first classifier learns to tell half of the good texts from the web. Above
+    any threshold, web texts are at least as frequent as the good ones among them,
+    so the share of web texts there over that of the other good texts bounds the
+    answer. The threshold with the tightest bound, sampling error included, gives it.
+    """
+    order = np.random.default_rng(seed).permutation(len(good))
+    fitted, kept = good[order[len(good) // 2:]], good[order[:len(good) // 2]]
+    if not len(kept):
+        return 0.5
+    first = Classifier(fitted, web, 0.5, seed=seed)
+    ours, theirs = np.sort(first(kept)), np.sort(first(web))
+    thresholds = np.unique(ours)
+    above = 1 - np.searchsorted(ours, thresholds) / len(ours)
+    web_above = 1 - np.searchsorted(theirs, thresholds) / len(theirs)
+    error = np.sqrt(1 / len(ours)) + np.sqrt(1 / len(theirs))
+    best = np.argmin((web_above + error) / above)
+    return float(np.clip(web_above[best] / above[best], 0.01, 1))
+
+
 def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, seed: int = 0) -> Classifier:
     """Learn from `docs` (`doc_id, text`) and `labels` (`doc_id, quality`).
 
-    Texts labelled 1 are the trusted good ones; texts without a label are the
-    web text. The share of good texts is estimated as that among all labels.
-    At most `sample` texts of either kind, drawn by a hash of the id, are read;
-    nothing else in this module depends on the size of the data.
+    Texts labelled 1 are the trusted good ones. All of `docs`, labelled or not,
+    are the web text, and the share of good ones in it is estimated; other labels
+    aren't used. At most `sample` texts of either kind, drawn by a hash of the id,
+    are read; nothing else in this module depends on the size of the data.
     """
-    labels = labels.filter("quality is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    prior = labels.agg(F.avg((F.col("quality") == 1).cast("double"))).first()[0]
-    if not prior:
-        raise ValueError("no text is labelled as good")
     drawn = F.xxhash64("doc_id", F.lit(seed))
-    good = labels.filter("quality = 1").select("doc_id").orderBy(drawn).limit(sample)
-    web = (docs.select("doc_id").join(labels, "doc_id", "left_anti").orderBy(drawn).limit(sample))
+    good = (labels.filter("quality = 1").select("doc_id").distinct()
+            .join(docs.select("doc_id").distinct(), "doc_id", "left_semi").orderBy(drawn).limit(sample))
+    web = docs.filter("doc_id is not null").select("doc_id").distinct().orderBy(drawn).limit(sample)
     chosen = good.withColumn("good", F.lit(True)).union(web.withColumn("good", F.lit(False)))
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,9 +167,9 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, seed: int = 0)
             .mapInArrow(described, "doc_id long, good boolean, x array<double>").toArrow().sort_by("doc_id"))
     x = np.array(seen["x"].to_pylist(), dtype=float).reshape(len(seen), -1)
     is_good = np.array(seen["good"].to_pylist(), dtype=bool)
-    if is_good.all():
-        prior, x, is_good = 1.0, np.concatenate([x, x]), np.repeat([True, False], len(x))
-    return Classifier(x[is_good], x[~is_good], prior)
+    if not is_good.any():
+        raise ValueError("no text is labelled as good")
+    return Classifier(x[is_good], x[~is_good], share_of_good(x[is_good], x[~is_good], seed))
 
 
 def quality_score(classifier: Classifier, text: Column) -> Column:

@@ -41,11 +41,11 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:
-    """How many words of every document the weighted mix of all sources takes."""
+    """How many words of every document the weighted mix of all sources takes, in all and for each shard."""
     docs = read_table(spark, base_dir, "documents")
     return mixing.mixed(docs.select("doc_id", "source", "text"), F.col("source"),
                         mixing.word_count(F.col("text"))).select(
-        "doc_id", "size", "source_size", "target", "taken")
+        "doc_id", "size", "source_size", "target", "taken", "shard_words")
 
 
 def document_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

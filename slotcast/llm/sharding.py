@@ -17,17 +17,25 @@ from pyspark.sql import functions as F
 
 from slotcast.llm.staging import staged
 
-BLOCKS = 1024
+#: Blocks that rows are dealt to, at least, and rows that a block or a part of a shard aims at beyond that.
+BLOCKS, BLOCK_ROWS = 1024, 1 << 22
 
 
 def _drawn(rng: np.random.Generator, good: int, bad: int, draws: int) -> int:
-    """Hypergeometric draw; beyond numpy's range of 10^9 by its normal limit, kept in bounds."""
+    """Hypergeometric draw: how many of `draws` things out of good and bad ones are good."""
     total = good + bad
     if total < 10**9:
         return int(rng.hypergeometric(good, bad, draws)) if total else 0
-    mean = draws * (good / total)
-    spread = (mean * (bad / total) * ((total - draws) / (total - 1))) ** 0.5
-    return int(min(good, draws, max(0, draws - bad, round(rng.normal(mean, spread)))))
+    # Beyond numpy's range: probabilities follow from one another, starting at the likeliest number. What lies
+    # twelve standard deviations away is less likely than a double can tell from nothing.
+    likeliest = (draws + 1) * (good + 1) // (total + 2)
+    far = 10 + int(12 * (draws * (good / total) * (bad / total) * ((total - draws) / (total - 1))) ** 0.5)
+    least, most = max(0, draws - bad, likeliest - far), min(good, draws, likeliest + far)
+    n = np.arange(least, most, dtype=np.float64)
+    steps = np.log((good - n) * (draws - n)) - np.log((n + 1) * (n + 1 + float(bad - draws)))
+    chances = np.concatenate([[0.0], np.cumsum(steps)])
+    up_to = np.cumsum(np.exp(chances - chances.max()))
+    return least + int(np.searchsorted(up_to, rng.random() * up_to[-1], side="right"))
 
 
 def communication_matrix(block_rows: list[int], shard_rows: list[int], seed: int) -> np.ndarray:
@@ -52,18 +60,22 @@ def shard_rows(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     rerun gives the same answer. Existing columns named `shard` or `slot` are
     replaced. Repeated rows count one by one; an empty table stays empty.
 
-    The driver holds `BLOCKS` counts and a matrix of `BLOCKS` x `shards`.
+    The driver holds a count for every block, some million rows, and a matrix of
+    blocks and shards.
     """
     spark = rows.sparkSession
     rows = rows.drop("shard", "slot")
     names = rows.columns
     rows = rows.select(F.struct("*").alias("_row"))
     rows = rows.withColumn("_key", F.xxhash64(F.to_json("_row"), F.lit(seed)))
-    keys = staged(rows.select("_key"), "row_keys").withColumn("_block", F.pmod("_key", F.lit(BLOCKS)).cast("int"))
+    keys = staged(rows.select("_key"), "row_keys")
+    total = keys.count()
+    blocks = max(BLOCKS, -(-total // BLOCK_ROWS))
+    part_bits = max(BLOCKS, total // shards // BLOCK_ROWS).bit_length() - 1
+    keys = keys.withColumn("_block", F.pmod("_key", F.lit(blocks)).cast("int"))
 
     counts = dict(keys.groupBy("_block").count().collect())
-    sizes = [counts.get(b, 0) for b in range(BLOCKS)]
-    total = sum(sizes)
+    sizes = [counts.get(b, 0) for b in range(blocks)]
     goal = [total // shards + (j < total % shards) for j in range(shards)]
     cuts = np.cumsum(communication_matrix(sizes, goal, seed), axis=1)
     cuts = spark.createDataFrame([(b, c.tolist()) for b, c in enumerate(cuts)],
@@ -74,7 +86,7 @@ def shard_rows(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
              .join(F.broadcast(cuts), "_block")
              .withColumn("shard", F.size(F.filter("_cuts", lambda c: c < F.col("_place"))))
              .withColumn("_order", F.xxhash64("_key", F.lit(2)))
-             .withColumn("_part", F.shiftrightunsigned("_order", 54))
+             .withColumn("_part", F.shiftrightunsigned("_order", 64 - part_bits))
              .select("shard", "_key", "_order", "_part"))
 
     # The place in a shard: rows in earlier parts of its random order, then the place in the part.
@@ -84,7 +96,7 @@ def shard_rows(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     in_part = Window.partitionBy("shard", "_part").orderBy("_order", "_key")
     place = F.struct("shard", (F.col("_before") + F.col("_place") - 1).alias("slot"))
     places = (dealt.withColumn("_place", F.row_number().over(in_part))
-              .join(F.broadcast(parts), ["shard", "_part"])
+              .join(parts, ["shard", "_part"])
               .groupBy("_key").agg(F.array_sort(F.collect_list(place)).alias("_places")))
 
     # Rows that are equal in all columns share a key and take its places in turn.

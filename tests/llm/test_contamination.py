@@ -44,6 +44,13 @@ def test_words_in_any_order_near_one_another(spark, docs):
     assert found[0] == [(0, 4, "q")] and found[1] == found[2] == found[3] == []
 
 
+def test_repeated_words_need_places_of_their_own(spark, docs):
+    items = spark.createDataFrame([("q", "the cat the dog")], "item_id string, text string")
+    index = C.build_index(docs(["cat the dog", "the the cat dog", "dog the cat x the", "the cat dog", "cat dog the the the"]))
+    found = {r.id for r in C.find_passages(index, items, distance=6).collect() if r.passages}
+    assert found == {1, 2, 4}
+
+
 def test_empty_tables(spark, docs):
     none = spark.createDataFrame([], "item_id long, text string")
     assert C.contamination(docs(["some text"]), none).first().n_hit == 0

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -62,9 +64,32 @@ def test_a_mix_meets_its_targets_and_limits(spark):
         own = [r for r in got if r.source == source]
         assert sum(r.size for r in own) == own[0].source_size
         assert abs(sum(r.taken for r in own) - own[0].target) <= mixing.BLOCK_WORDS
+    sizes = docs.groupBy("source").agg(F.sum(mixing.word_count(F.col("text"))).alias("source_size"))
+    targets = mixing.source_targets(sizes)
+    names = {r.source_no: r.source for r in targets.collect()}
+    quotas = {(names[r.source_no], r.shard): r.blocks * mixing.BLOCK_WORDS for r in mixing.shard_quotas(targets).collect()}
+    for source in names.values():
+        words = np.sum([r.shard_words for r in got if r.source == source], axis=0)
+        whole = np.cumsum([quotas[source, shard] for shard in range(mixing.SHARDS)])
+        limit = 2 * next(r.source_size for r in got if r.source == source)
+        assert np.cumsum(words).tolist() == np.minimum(whole, limit).tolist()
+    assert all(sum(r.shard_words) == r.taken for r in got)
     assert mixing.mixed(docs.limit(0), F.col("source"), F.lit(1).cast("long")).count() == 0
 
 
+def test_large_draws_follow_the_exact_distribution():
+    rng = np.random.default_rng(8)
+    good, bad, draws = 3 * 10**9, 5 * 10**9, 40
+    # With so few draws from so many, the number of good ones is binomial to nine digits.
+    chance = [math.comb(draws, k) * (3 / 8) ** k * (5 / 8) ** (draws - k) for k in range(draws + 1)]
+    got = np.bincount([sharding._drawn(rng, good, bad, draws) for _ in range(20_000)], minlength=draws + 1) / 20_000
+    assert np.abs(got - chance).max() < 0.012
+    many = [sharding._drawn(rng, 10**12, 3 * 10**12, 10**9) for _ in range(300)]
+    spread = (10**9 * 0.25 * 0.75) ** 0.5
+    assert abs(np.mean(many) - 250_000_000) < 5 * spread / 300**0.5 and abs(np.std(many) / spread - 1) < 0.2
+    assert sharding._drawn(rng, 2 * 10**9, 0, 7) == 7 and sharding._drawn(rng, 0, 2 * 10**9, 7) == 0
+
+
 def test_the_matrix_has_the_right_sums_and_mean():
     blocks, shards = [40, 0, 7, 53], [34, 33, 33]
     draws = np.array([sharding.communication_matrix(blocks, shards, seed) for seed in range(3000)])

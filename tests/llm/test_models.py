@@ -48,6 +48,20 @@ def test_quality_is_learnt_without_bad_labels(spark, docs, prose):
     assert all(0 <= r.s <= 1 for r in docs([None, "", " ", "x"]).select(score.alias("s")).collect())
     with pytest.raises(ValueError):
         quality.fit(rows, labels.filter("quality = 0"))
+    every = spark.createDataFrame([(i, int(i < 240)) for i in range(300)], "doc_id long, quality int")
+    for known in (labels.filter("quality = 1"), every):
+        score = quality.quality_score(quality.fit(rows, known), F.col("text"))
+        assert rows.filter((score >= quality.GOOD) != (F.col("doc_id") < 240)).isEmpty()
+
+
+@pytest.mark.parametrize("share", [0.2, 0.5, 0.8])
+def test_the_share_of_good_texts_is_estimated_from_good_ones(share):
+    draw = np.random.default_rng(5)
+
+    def texts(n, good):
+        return draw.normal(np.where(np.arange(n) < good, 1.5, -1.5)[:, None], 1, (n, 4))
+
+    assert quality.share_of_good(texts(2000, 2000), texts(5000, int(5000 * share))) == pytest.approx(share, abs=0.1)
 
 
 def test_extraction_of_pages_it_was_not_fitted_on():
@@ -79,6 +93,18 @@ def test_odd_markup(spark):
     assert got[1] == got[2] == got[6] == ""
 
 
+def test_hidden_and_inline_elements_keep_sentences_whole():
+    # Made-up pages.
+    def blocks(source):
+        return [text for _, text in extraction.Page(source).blocks]
+
+    assert blocks('<p>One <svg class="i"/> two <svg><path d="M0"/><text>no</text></svg>three<script>no()</script>.</p><p>Next</p>') == [
+        "One two three.", "Next"]
+    assert blocks("<p>If <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math>, then<style>p {}</style> so.</p>") == [
+        "If x=2, then so."]
+    assert blocks("<head><title>no</title></head><p>a<iframe src=x>no</iframe>b</p></svg>c<math/>d") == ["ab", "cd"]
+
+
 def test_pseudonyms_keep_format_validity_and_links(spark):
     # Made-up numbers, dates and addresses; the last ones fail their checks.
     values = ["4111111111111111", "5500-0000-0000-0004", "+1 (212) 555-0100", "192.168.0.1", "2024-02-29", "31.12.1999",

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline as P
 
@@ -36,6 +37,7 @@ def test_stages_drop_what_they_should_and_nothing_else(spark, tables):
     assert ids(P.drop_near_duplicates(spark, rows.filter("doc_id not between 80 and 99"), folder)) == (
         everything - set(range(80, 100)) - {100, 101, 102})
     assert ids(P.drop_benchmark_texts(spark, rows, folder)) == everything - {103}
+    assert P.drop_benchmark_texts(spark, rows.filter("doc_id = 103").withColumn("doc_id", F.lit(None).cast("long")), folder).isEmpty()
     assert P.drop_near_duplicates(spark, rows.filter("doc_id is null or doc_id = 5"), folder).count() == 2
 
 
