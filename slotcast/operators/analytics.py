@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotcast.functions.text import title_case
-from slotcast.functions.time import ntz, seconds_between
+from slotcast.functions.time import epoch_to_local, ntz, seconds_between
 from slotcast.operators.vintages import SLOT_KEY, by_slot, distinct_vintages, latest_vintage, with_newest
 
 SLOT_SECONDS = 3 * 3600
@@ -188,3 +188,28 @@ def rain_periods(history: DataFrame) -> DataFrame:
         F.timestamp_add("SECOND", F.lit(SLOT_SECONDS), F.max("dates")).alias("period_end"),
         F.count(F.lit(1)).alias("slots"), F.sum("rain_3h").alias("rain_total"),
         F.max("rain_3h").alias("peak_rain"), F.max("pop").alias("max_pop")).drop("_run")
+
+
+def hourly_forecast(history: DataFrame, longest_gap_hours: int = 12) -> DataFrame:
+    """Temperature, humidity and wind of every full hour, by newest vintages.
+
+    A slot on a full hour gives its own values. Hours between two slots lie on the
+    straight line between them, unless these are further apart than
+    `longest_gap_hours`. Nothing is added before a location's first slot or after
+    its last.
+    """
+    values = ["temperature", "humidity", "wind_speed"]
+    following = Window.partitionBy("location_id").orderBy("dates")
+    slots = (latest_vintage(history).select("location_id", "dates", *(F.col(v).cast("double").alias(v) for v in values))
+             .withColumn("at", seconds_between(ntz("1970-01-01 00:00:00"), "dates"))
+             .withColumn("next", F.lead(F.struct("at", *values)).over(following)))
+    near = F.col("next.at") - F.col("at") <= longest_gap_hours * 3600
+    first = F.ceil(F.col("at") / 3600)
+    last = F.when(near, F.ceil(F.col("next.at") / 3600) - 1).otherwise(F.floor(F.col("at") / 3600))
+    hours = (slots.withColumns({"first": first, "last": last}).where("first <= last")
+             .withColumn("n", F.explode(F.sequence("first", "last"))))
+    on_slot, way = F.col("n") * 3600 == F.col("at"), (F.col("n") * 3600 - F.col("at")) / (F.col("next.at") - F.col("at"))
+    return hours.select(
+        "location_id", epoch_to_local(F.col("n") * 3600, 0).alias("hour"),
+        *(F.when(on_slot, F.col(v)).otherwise(F.col(v) + (F.col(f"next.{v}") - F.col(v)) * way).alias(v) for v in values),
+        (~on_slot).alias("interpolated"))

@@ -50,3 +50,12 @@ def archive(history: DataFrame, hour: int = 6) -> DataFrame:
         F.col("retrieval_time").desc(), F.col("pull_id").desc())
     return (history.select(*HISTORY_COLUMNS).withColumn("_morning", first_morning("retrieval_time", hour))
             .withColumn("_rn", F.row_number().over(newest)).where("_rn = 1").select(*HISTORY_COLUMNS))
+
+
+def repaired(history: DataFrame, landed_rows: DataFrame) -> DataFrame:
+    """History in which every pull with landed rows holds exactly these, and all others stay as they are.
+
+    `landed_rows` is read twice, so it should come from a stored table.
+    """
+    others = history.join(landed_rows.select("pull_id").distinct(), "pull_id", "left_anti")
+    return compact(others).unionByName(landed_rows.select(*HISTORY_COLUMNS))

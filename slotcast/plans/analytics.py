@@ -85,3 +85,8 @@ def forecast_skill_by_location(spark: SparkSession, base_dir: str) -> DataFrame:
 def rain_periods(spark: SparkSession, base_dir: str) -> DataFrame:
     """From when until when it rains at each location, and how much."""
     return A.rain_periods(Tables(spark, base_dir).history)
+
+
+def hourly_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """An hourly series per location, to join with other hourly data."""
+    return A.hourly_forecast(Tables(spark, base_dir).history)

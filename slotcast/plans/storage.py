@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from slotcast.operators import ingest as I
-from slotcast.operators.maintenance import archive, compact, unseen_rows
+from slotcast.operators.maintenance import archive, compact, repaired, unseen_rows
 from slotcast.plans import reports
 from slotcast.plans.session import run_dir
 from slotcast.schemas import DAILY, HISTORY_COLUMNS
@@ -24,6 +24,7 @@ from slotcast.sources.history import (
     read_current,
     read_daily,
     read_history,
+    with_slot_date,
     write_version,
 )
 from slotcast.sources.keyed import merge_rows, read_keyed
@@ -123,6 +124,19 @@ def archive_history(spark: SparkSession, base_dir: str, table_dir: str | None =
     return read_current(spark, table_dir).select(*HISTORY_COLUMNS)
 
 
+def repair_history(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Restore what crashed or faulty loads did to the history, from the responses as they landed.
+
+    The repaired history is a new version, which readers use once it is complete.
+    """
+    t = Tables(spark, base_dir)
+    out = run_dir(spark, "repair")
+    table_dir = table_dir or f"{out}/history"
+    decoded = _staged_decode(spark, I.earliest_landing(I.decode_3h(t.pulls)), f"{out}/decoded")
+    write_version(with_slot_date(repaired(t.history, I.valid_rows(decoded, HISTORY_COLUMNS))), table_dir)
+    return read_current(spark, table_dir).select(*HISTORY_COLUMNS)
+
+
 def append_new_pulls(spark: SparkSession, history_path: str, pulls: DataFrame,
                      quarantine_path: str, staging: str) -> None:
     """Append to history only the pulls that it does not hold in full yet."""

@@ -59,6 +59,11 @@ LOCATIONS = T.StructType([
     T.StructField("lon", T.DoubleType()),
 ])
 
+LOCATION_OFFSETS = T.StructType([
+    T.StructField("location_id", T.LongType()),
+    T.StructField("utc_offset", T.IntegerType()),
+])
+
 USER_DETAIL = T.StructType([
     T.StructField("user_id", T.LongType()),
     T.StructField("user_name", T.StringType()),
@@ -80,6 +85,7 @@ TABLE_SCHEMAS = {
     "forecast_pulls": PULLS,
     "daily_pulls": PULLS,
     "locations": LOCATIONS,
+    "location_offsets": LOCATION_OFFSETS,
     "user_detail": USER_DETAIL,
     "user_location": USER_LOCATION,
     "recipients": RECIPIENTS,

@@ -54,6 +54,10 @@ class Tables:
     def locations(self) -> DataFrame:
         return self["locations"]
 
+    @property
+    def location_offsets(self) -> DataFrame:
+        return self["location_offsets"]
+
     @property
     def recipients(self) -> DataFrame:
         return self["recipients"]
