@@ -12,9 +12,12 @@ time, so nothing is shuffled and memory doesn't grow with the data.
 
 from __future__ import annotations
 
+import json
 import os
+import unicodedata
 from collections import deque
 from collections.abc import Iterable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from slotcast.llm.tokens import read_vocabulary
+from slotcast.llm.tokens import TokenCounter, byte_symbols, read_vocabulary
 from slotcast.llm.words import AS_WRITTEN, NOT_SPACE, Words, hashed_words
 
 WINDOW = 4096
@@ -145,18 +148,36 @@ class WordTokens:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.merges = self.tokenizer.model
+        self.parts, self.symbols = TokenCounter(json.loads(vocabulary)).words, byte_symbols()
         self._clear()
 
     def _clear(self) -> None:
         self.rows: dict[int, int] = {}
+        self.known: dict[str, list[int]] = {}
         self.ids, self.ends = np.zeros(0, dtype=np.uint32), np.zeros(1, dtype=np.int64)
 
+    def _tokens(self, word: str) -> list[int]:
+        """Tokens of a word without special strings."""
+        if not word.isascii():
+            # Each capital sigma is lower-cased alone, never as the end of a word.
+            word = unicodedata.normalize("NFC", word).replace("Σ", "σ")
+        ids = []
+        for part in self.parts.findall(word.lower()):
+            found = self.known.get(part)
+            if found is None:
+                symbols = part if part.isascii() and part.isprintable() else "".join(
+                    map(self.symbols.__getitem__, part.encode()))
+                found = self.known[part] = [t.id for t in self.merges.tokenize(symbols)]
+            ids += found
+        return ids
+
     def _learn(self, words: Words, hashes: list[int], places: np.ndarray) -> None:
         raw = words.raw.tobytes()
         texts = [raw[a:b].decode() for a, b in zip(words.starts[places].tolist(), words.ends[places].tolist())]
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = [self.tokenizer.encode(t, add_special_tokens=False).ids if "<|" in t else self._tokens(t) for t in texts]
         self.rows.update(zip(hashes, range(len(self.rows), len(self.rows) + len(ids))))
-        self.ids = np.concatenate([self.ids, *(np.array(i, dtype=np.uint32) for i in ids)])
+        self.ids = np.concatenate([self.ids, np.array(list(chain.from_iterable(ids)), dtype=np.uint32)])
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(i) for i in ids])])
 
     def __call__(self, words: Words) -> Iterator[np.ndarray]:
@@ -165,10 +186,12 @@ class WordTokens:
             self._clear()
         hashes, first, word = np.unique(words.hashes, return_index=True, return_inverse=True)
         hashes = hashes.tolist()
-        missing = [i for i, h in enumerate(hashes) if h not in self.rows]
-        if missing:
-            self._learn(words, [hashes[i] for i in missing], first[missing])
-        row = np.fromiter(map(self.rows.__getitem__, hashes), dtype=np.int64, count=len(hashes))[word]
+        row = np.fromiter((self.rows.get(h, -1) for h in hashes), dtype=np.int64, count=len(hashes))
+        missing = np.flatnonzero(row < 0)
+        if len(missing):
+            row[missing] = np.arange(len(missing)) + len(self.rows)
+            self._learn(words, [hashes[i] for i in missing.tolist()], first[missing])
+        row = row[word]
         begin, sizes = self.ends[row], self.ends[row + 1] - self.ends[row]
         until = np.concatenate([[0], np.cumsum(sizes)])
         ids = self.ids[np.repeat(begin - until[:-1], sizes) + np.arange(until[-1])]
