@@ -56,6 +56,12 @@ def local_wall_time(instant: Column | str, offset_seconds: Column | str) -> Colu
     return epoch_to_local(F.unix_seconds(_col(instant)), offset_seconds)
 
 
+def instant(local: Column | str, offset_seconds: Column | str) -> Column:
+    """The instant (TIMESTAMP) of a local wall time at a fixed UTC offset, microseconds kept."""
+    micros = F.round(seconds_between(F.expr(_NTZ_EPOCH), local) * 1_000_000).cast("bigint")
+    return F.timestamp_micros(micros - _col(offset_seconds).cast("bigint") * 1_000_000)
+
+
 def first_morning(ts: Column | str, hour: int = 6) -> Column:
     """The first date on which a wall time has passed by `hour` o'clock, that moment included."""
     return F.date_add(F.to_date(_col(ts) - F.expr(f"INTERVAL '{hour * 3600}.000001' SECOND")), 1)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from slotcast.functions.text import title_case
 from slotcast.functions.time import epoch_to_local, ntz, seconds_between
-from slotcast.operators.vintages import SLOT_KEY, by_slot, distinct_vintages, latest_vintage, with_newest
+from slotcast.operators.vintages import (SLOT_KEY, by_slot, distinct_vintages, latest_vintage, retrieved_by,
+                                         with_newest)
 
 SLOT_SECONDS = 3 * 3600
 
@@ -213,3 +214,26 @@ def hourly_forecast(history: DataFrame, longest_gap_hours: int = 12) -> DataFram
         "location_id", epoch_to_local(F.col("n") * 3600, 0).alias("hour"),
         *(F.when(on_slot, F.col(v)).otherwise(F.col(v) + (F.col(f"next.{v}") - F.col(v)) * way).alias(v) for v in values),
         (~on_slot).alias("interpolated"))
+
+
+def forecast_ranges(history: DataFrame, as_of, low: float = 0.1, high: float = 0.9) -> DataFrame:
+    """The newest forecast of every slot after `as_of`, with the range its temperature will likely lie in.
+
+    The range comes from past slots, whose newest forecast was made on the day
+    itself: how far their earlier forecasts of the same lead time were off, from
+    percentile `low` to percentile `high`. Only rows retrieved by `as_of` count.
+    """
+    lead_day = F.floor(lead_hours() / 24).cast("int")
+    past = with_newest(retrieved_by(history, as_of).where(F.col("dates") <= ntz(as_of)), ["temperature", "retrieval_time"])
+    errors = (past.where(~F.col("is_newest") & (F.floor(lead_hours(retrieved="newest_retrieval_time") / 24) == 0))
+              .select(lead_day.alias("lead_day"), (F.col("newest_temperature") - F.col("temperature")).alias("error"))
+              .where("error is not null").groupBy("lead_day", "error").agg(F.count(F.lit(1)).alias("times")))
+    ranges = errors.groupBy("lead_day").agg(
+        F.percentile("error", F.array(F.lit(low), F.lit(high)), F.col("times")).alias("_off"),
+        F.sum("times").alias("past_errors"))
+    coming = latest_vintage(history.where(F.col("dates") > ntz(as_of)), as_of).withColumn("lead_day", lead_day)
+    # One row per lead day, and forecasts reach days ahead, not years.
+    return coming.join(F.broadcast(ranges), "lead_day", "left").select(
+        *SLOT_KEY, "temperature", "lead_day", (F.col("temperature") + F.col("_off")[0]).alias("range_low"),
+        (F.col("temperature") + F.col("_off")[1]).alias("range_high"),
+        F.coalesce("past_errors", F.lit(0)).alias("past_errors"))

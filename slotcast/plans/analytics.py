@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.operators import analytics as A
+from slotcast.operators import areas
 from slotcast.operators.subscriptions import active_subscriptions, subscriber_counts
 from slotcast.operators.vintages import latest_vintage
+from slotcast.plans.session import AS_OF, run_dir, stored
 from slotcast.sources.tables import Tables
 
 
@@ -90,3 +94,15 @@ def rain_periods(spark: SparkSession, base_dir: str) -> DataFrame:
 def hourly_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """An hourly series per location, to join with other hourly data."""
     return A.hourly_forecast(Tables(spark, base_dir).history)
+
+
+def forecast_ranges(spark: SparkSession, base_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Coming slots with a likely temperature range, so that reports can show how sure a forecast is."""
+    return A.forecast_ranges(Tables(spark, base_dir).history, as_of)
+
+
+def rain_areas(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which locations have rain at the same time and lie close together, so that one warning serves them all."""
+    t = Tables(spark, base_dir)
+    wet = stored(areas.wet_locations(t.history, t.locations, t.location_offsets), run_dir(spark, "rain_areas"))
+    return areas.rain_areas(wet, t.locations)

@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ["forecast_history", "forecast_pulls", "daily_pulls", "locations", "user_detail",
+TABLES = ["forecast_history", "forecast_pulls", "daily_pulls", "locations", "location_offsets", "user_detail",
           "user_location", "recipients"]
 
 

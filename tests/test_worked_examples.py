@@ -86,6 +86,23 @@ def test_rain_periods(spark):
         (t("2024-03-10 22:00"), t("2024-03-11 04:00"), 2, 0.2, 0.5)]
 
 
+def test_forecast_ranges(spark):
+    now = t("2024-03-10 12:00")
+    rows = []
+    for i, off in enumerate([-1.0, 0.0, 3.0]):  # forecasts of the day before that came out lower, right and higher
+        slot = now - dt.timedelta(hours=3 * i)
+        rows += [history_row(1, slot, slot - dt.timedelta(hours=30), 2 * i, temperature=280.0),
+                 history_row(1, slot, slot - dt.timedelta(hours=2), 2 * i + 1, temperature=280.0 + off)]
+    stale = now - dt.timedelta(hours=12)  # its newest forecast is more than a day old, so it shows no error
+    rows += [history_row(1, stale, stale - dt.timedelta(hours=h), 50 - h, temperature=200.0 + h) for h in (26, 40)]
+    rows += [history_row(2, now + dt.timedelta(hours=h), now, 60, temperature=k) for h, k in ((3, 270.0), (27, 290.0))]
+    rows.append(tuple(None if v == 999.0 else v for v in history_row(2, now + dt.timedelta(hours=30), now, 60, temperature=999.0)))
+    rows.append(history_row(2, now + dt.timedelta(hours=27), now + dt.timedelta(seconds=1), 61))  # not known yet
+    got = A.forecast_ranges(history(spark, rows), now).orderBy("dates").collect()
+    assert [tuple(r)[2:] for r in got] == [
+        (270.0, 0, None, None, 0), (290.0, 1, pytest.approx(289.2), pytest.approx(292.4), 3), (None, 1, None, None, 3)]
+
+
 def test_a_backfilled_day_equals_the_report_of_that_day_alone(spark, sf0001):
     backfill = reports.backfill_today_reports(spark, sf0001)
     days = sorted(r[0] for r in backfill.select("report_date").distinct().collect())
