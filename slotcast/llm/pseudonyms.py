@@ -5,14 +5,19 @@ kind with a keyed Feistel network: a card number becomes another one with a righ
 check digit, a date another date. The same value always gets the same pseudonym,
 so records stay linked across documents, and different values never share one.
 
-Everything is built-in DataFrame functions.
+The key is a column, filled from a table when the job runs, so query plans and logs
+name it but don't show it. Everything is built-in DataFrame functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Callable
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from slotcast.llm.staging import staged
+
 ROUNDS = 8
 FIRST_DAY = "1900-01-01"
 #: 1900-01-01 to 2099-12-31 are 73,049 days, the product of these two.
@@ -28,10 +33,29 @@ PATTERNS = {
     "phone": r"(?<![\w+])(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\w)|(?<![\w+])\+\d{8,15}(?!\w)",
     "card": r"(?<![\w.-])(?:\d{13,19}|\d{4} \d{4} \d{4} \d{4}|\d{4}-\d{4}-\d{4}-\d{4})(?![\w-])",
 }
-ANY = "|".join(PATTERNS.values())
+#: Contact data and card numbers in one plain form each, none next to a further ASCII letter or digit.
+CONTACTS = {
+    "emails": r"(?<![A-Za-z\d._+-])[A-Za-z\d._+-]++@[A-Za-z\d-]++(?:\.[A-Za-z\d-]++){0,126}\.[A-Za-z]{2,}(?![A-Za-z\d])",
+    "phones": r"(?<![A-Za-z\d])\+\d{1,3} \(\d{3}\) \d{3}-\d{4}(?![A-Za-z\d])",
+    "ips": rf"(?<![A-Za-z\d])(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?![A-Za-z\d]|\.\d)",
+    "cards": r"(?<![A-Za-z\d])\d{16}(?![A-Za-z\d])",
+}
 
 
-def _hashed(key: str, kind: str, turn: Column, half: Column) -> Column:
+def secret_key(spark: SparkSession, path: str | None = None) -> Column:
+    """The key in a text file of one line, to add to rows as a column.
+
+    Keep the file where only this job can read it: whoever has the key can undo
+    the pseudonyms. Without a path, the job draws a key of its own and keeps it in
+    the cluster's shared folder, so pseudonyms agree within one run only.
+    """
+    if path:
+        return spark.read.text(path).scalar()
+    drawn = F.reflect(F.lit("java.util.UUID"), F.lit("randomUUID"))
+    return staged(spark.range(1).select(F.concat(drawn, drawn).alias("key")), "pseudonym_key").scalar()
+
+
+def _hashed(key: Column, kind: str, turn: Column, half: Column) -> Column:
     return F.sha2(F.concat_ws("|", F.lit(key), F.lit(kind), turn.cast("string"), half.cast("string")), 256)
 
 
@@ -39,7 +63,7 @@ def _whole(number: Column, by: Column) -> Column:
     return F.call_function("div", number, by)
 
 
-def _permuted(number: Column, first: Column, second: Column, key: str, kind: str) -> Column:
+def _permuted(number: Column, first: Column, second: Column, key: Column, kind: str) -> Column:
     """A keyed permutation of 0 to first * second - 1: each part is shifted by a hash of the other."""
     def shifted(part: Column, other: Column, size: Column, turn: Column) -> Column:
         shift = F.conv(F.substring(_hashed(key, kind, turn, other), 1, 15), 16, 10).cast("long")
@@ -58,7 +82,7 @@ def _ten_to(n: Column) -> Column:
     return F.rpad(F.lit("1"), n + 1, "0").cast("long")
 
 
-def _digits_permuted(digits: Column, key: str, kind: str) -> Column:
+def _digits_permuted(digits: Column, key: Column, kind: str) -> Column:
     """Up to 18 digits as other digits of the same number."""
     n = F.length(digits)
     half = _whole(n, F.lit(2)).cast("int")
@@ -73,16 +97,16 @@ def _laid_out(value: Column, digits: Column) -> Column:
     return F.array_join(F.transform(F.split(value, ""), place), "")
 
 
-def _card(value: Column, key: str) -> Column:
+def _card(value: Column, key: Column, kept: int = 1) -> Column:
     """Keeps the first digit, which names the network, and closes with the right check digit."""
     digits = F.regexp_replace(value, r"\D", "")
-    inner = F.substring(digits, F.lit(2), F.length(digits) - 2)
-    body = F.concat(F.substring(digits, 1, 1), _digits_permuted(inner, key, "card"))
+    inner = F.substring(digits, F.lit(kept + 1), F.length(digits) - kept - 1)
+    body = F.concat(F.substring(digits, 1, kept), _digits_permuted(inner, key, "card"))
     last = F.filter(F.array(*(F.lit(str(d)) for d in range(10))), lambda d: F.call_function("luhn_check", F.concat(body, d)))[0]
     return F.when(F.call_function("luhn_check", digits), _laid_out(value, F.concat(body, last)))
 
 
-def _phone(value: Column, key: str) -> Column:
+def _phone(value: Column, key: Column) -> Column:
     """Keeps the country code: what stands before the last ten digits, one digit at least after a plus."""
     digits = F.regexp_replace(value, r"\D", "")
     own = F.least(F.lit(10), F.length(digits) - F.when(value.startswith("+"), 1).otherwise(0))
@@ -90,13 +114,13 @@ def _phone(value: Column, key: str) -> Column:
                                      _digits_permuted(F.right(digits, own), key, "phone")))
 
 
-def _ip(value: Column, key: str) -> Column:
+def _ip(value: Column, key: Column) -> Column:
     number = F.aggregate(F.split(value, r"\."), F.lit(0).cast("long"), lambda n, part: n * 256 + part.cast("long"))
     other = _permuted(number, F.lit(65536), F.lit(65536), key, "ip")
     return F.concat_ws(".", *((_whole(other, F.lit(256**i)) % 256).cast("string") for i in (3, 2, 1, 0)))
 
 
-def _national_id(value: Column, key: str) -> Column:
+def _national_id(value: Column, key: Column) -> Column:
     """Areas 001 to 899 without 666, groups 01 to 99 and serial numbers 0001 to 9999."""
     area, group, serial = (F.split(value, "-")[i].cast("long") for i in range(3))
     place = area - 1 - (area > 666).cast("int")
@@ -107,7 +131,7 @@ def _national_id(value: Column, key: str) -> Column:
                        F.lpad((other % 9999 + 1).cast("string"), 4, "0"))
 
 
-def _date(value: Column, key: str) -> Column:
+def _date(value: Column, key: Column) -> Column:
     """A real day of 1900 to 2099, as year, month, day, as day.month.year or as month/day/year."""
     def written(layout: str) -> Column:
         day = F.datediff(F.try_to_date(value, layout), F.lit(FIRST_DAY).cast("date")).cast("long")
@@ -130,7 +154,7 @@ def _rotated(text: Column, hashed: Column) -> Column:
     return F.array_join(F.transform(F.split(text, ""), moved), "")
 
 
-def _email(value: Column, key: str) -> Column:
+def _email(value: Column, key: Column) -> Column:
     """Keeps the domain and the layout of the name before it."""
     name = F.substring_index(value, "@", 1)
     half = _whole(F.length(name), F.lit(2)).cast("int")
@@ -144,7 +168,7 @@ def _email(value: Column, key: str) -> Column:
     return F.concat(other, F.lit("@"), F.substring_index(value, "@", -1))
 
 
-def pseudonym(value: Column, key: str) -> Column:
+def pseudonym(value: Column, key: Column) -> Column:
     """The pseudonym of one match of `PATTERNS`, or null if it isn't valid for its kind."""
     def whole(kind: str) -> Column:
         return value.rlike(f"^(?:{PATTERNS[kind]})$")
@@ -153,18 +177,39 @@ def pseudonym(value: Column, key: str) -> Column:
             .when(whole("phone"), _phone(value, key)).otherwise(_card(value, key)))
 
 
-def pseudonymised(text: Column, key: str) -> Column:
-    """A struct of the whole text with pseudonyms (`text`) and how many it has (`n_replaced`).
+def _contact(value: Column, key: Column) -> Column:
+    """The pseudonym of one match of `CONTACTS`, which keeps nothing but the layout, or null if it isn't valid.
 
-    Null stays null. Numbers and dates that fail their check stay as they are.
-    Whoever has `key` can compute and undo pseudonyms; keep it out of logs.
+    Mail addresses that differ in case only are one.
     """
-    found = F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
-    pieces = F.zip_with(F.split(text, ANY, -1), F.transform(found, lambda m: F.struct(
-        m.alias("old"), pseudonym(m, key).alias("new"))), lambda piece, m: F.struct(piece.alias("piece"), m.alias("m")))
+    name = F.substring(F.sha2(F.concat_ws("|", key, F.lit("address"), F.lower(value)), 256), 1, 32)
+    digits = F.regexp_replace(value, r"\D", "")
+    return (F.when(value.contains("@"), F.concat(name, F.lit("@mail.invalid")))
+            .when(value.startswith("+"), _laid_out(value, _digits_permuted(digits, key, "contact")))
+            .when(value.contains("."), _ip(value, key)).otherwise(_card(value, key, kept=0)))
+
+
+def _replaced(text: Column, pattern: str, new: Callable[[Column], Column]) -> Column:
+    """`text` with each match for which `new` gives a value replaced by it, and the array `old` of those matches."""
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    pieces = F.zip_with(F.split(text, pattern, -1), F.transform(found, lambda m: F.struct(
+        m.alias("old"), new(m).alias("new"))), lambda piece, m: F.struct(piece.alias("piece"), m.alias("m")))
+    none = F.array().cast("array<string>")
     done = F.aggregate(
-        F.array(pieces), F.struct(F.lit("").alias("text"), F.lit(0).alias("n_replaced")), lambda _, all_pieces: F.struct(
+        F.array(pieces), F.struct(F.lit("").alias("text"), none.alias("old")), lambda _, all_pieces: F.struct(
             F.array_join(F.transform(all_pieces, lambda p: F.concat(p["piece"], F.coalesce(p["m"]["new"], p["m"]["old"], F.lit("")))), "").alias("text"),
-            F.size(F.filter(all_pieces, lambda p: p["m"]["new"].isNotNull())).alias("n_replaced")))
-    return F.when(text.rlike(r"@|\d\D{0,2}\d"), done).when(
-        text.isNotNull(), F.struct(text.alias("text"), F.lit(0).alias("n_replaced")))
+            F.transform(F.filter(all_pieces, lambda p: p["m"]["new"].isNotNull()), lambda p: p["m"]["old"]).alias("old")))
+    return F.when(text.rlike(r"@|\d\D{0,2}\d"), done).otherwise(F.struct(text.alias("text"), none.alias("old")))
+
+
+def pseudonymised(text: Column, key: Column) -> Column:
+    """A struct of the whole text with pseudonyms (`text`) and the array of what they replaced (`old`).
+
+    Null stays null. Numbers and dates that fail their check stay as they are.
+    """
+    return _replaced(text, "|".join(PATTERNS.values()), lambda m: pseudonym(m, key))
+
+
+def without_contacts(text: Column, key: Column) -> Column:
+    """Like `pseudonymised`, for `CONTACTS` only, and with pseudonyms that keep no part of the original."""
+    return _replaced(text, "|".join(CONTACTS.values()), lambda m: _contact(m, key))

@@ -91,16 +91,34 @@ def embedding_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
             .withColumnRenamed("id", "vec_id"))
 
 
-def document_pseudonyms(spark: SparkSession, base_dir: str, key: str | None = None) -> DataFrame:
-    """Every document's whole text with personal numbers, dates and addresses replaced.
+def _documents_with_key(spark: SparkSession, base_dir: str, key_file: str | None) -> DataFrame:
+    key = pseudonyms.secret_key(spark, key_file or os.environ.get("PSEUDONYM_KEY_FILE"))
+    return read_table(spark, base_dir, "documents").select("doc_id", "text", key.alias("key"))
 
-    `key` defaults to the environment variable PSEUDONYM_KEY; without either, a
-    fixed trial key is used, which protects nothing.
+
+def document_personal_numbers(spark: SparkSession, base_dir: str, key_file: str | None = None) -> DataFrame:
+    """Every document's whole text with personal numbers, dates and addresses replaced in their own format.
+
+    The key is read from `key_file`, or else from the file that the environment
+    variable PSEUDONYM_KEY_FILE names. Without either, each run draws its own.
     """
-    key = key or os.environ.get("PSEUDONYM_KEY", "trial key")
-    docs = read_table(spark, base_dir, "documents")
-    return docs.select("doc_id", pseudonyms.pseudonymised(F.col("text"), key).alias("done")).select(
-        "doc_id", F.coalesce("done.n_replaced", F.lit(0)).alias("n_replaced"), "done.text")
+    docs = _documents_with_key(spark, base_dir, key_file)
+    return docs.select("doc_id", pseudonyms.pseudonymised(F.col("text"), F.col("key")).alias("done")).select(
+        "doc_id", F.size("done.old").alias("n_replaced"), "done.text")
+
+
+def document_pseudonyms(spark: SparkSession, base_dir: str, key_file: str | None = None) -> DataFrame:
+    """Every document without contact data and card numbers, to analyse and link texts without exposing people.
+
+    Takes its key like `document_personal_numbers`. Counts what was replaced of each kind.
+    """
+    docs = _documents_with_key(spark, base_dir, key_file)
+
+    def found(kind: str) -> Column:
+        return F.size(F.filter("done.old", lambda old: old.rlike(f"^(?:{pseudonyms.CONTACTS[kind]})$"))).cast("long")
+
+    done = docs.select("doc_id", pseudonyms.without_contacts(F.col("text"), F.col("key")).alias("done"))
+    return done.select("doc_id", "done.text", *(found(kind).alias(kind) for kind in pseudonyms.CONTACTS))
 
 
 def page_main_texts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -110,18 +110,18 @@ def test_pseudonyms_keep_format_validity_and_links(spark):
     values = ["4111111111111111", "5500-0000-0000-0004", "+1 (212) 555-0100", "192.168.0.1", "2024-02-29", "31.12.1999",
               "123-45-6789", "jane.doe9@example.com", "4111111111111112", "300.1.1.1", "2023-02-29", "000-12-3456"]
     rows = spark.createDataFrame([(v,) for v in values], "v string")
-    done = pseudonyms.pseudonymised(F.concat(F.lit("see "), F.col("v"), F.lit(", and "), F.col("v"), F.lit("!")), "k")
+    done = pseudonyms.pseudonymised(F.concat(F.lit("see "), F.col("v"), F.lit(", and "), F.col("v"), F.lit("!")), F.lit("k"))
     got = {r.v: r.d for r in rows.select("v", done.alias("d")).collect()}
     for value in values[:8]:
         text = got[value].text
         new = text[4:text.index(", and ")]
-        assert got[value].n_replaced == 2 and text == f"see {new}, and {new}!" and new != value
+        assert got[value].old == [value, value] and text == f"see {new}, and {new}!" and new != value
         if "@" not in value and value != "192.168.0.1":
             assert [c.isdigit() for c in new] == [c.isdigit() for c in value]
-    assert all(got[v].n_replaced == 0 and got[v].text == f"see {v}, and {v}!" for v in values[8:])
-    assert spark.sql("select string(null) as t").select(pseudonyms.pseudonymised(F.col("t"), "k")).first()[0] is None
+    assert all(got[v].old == [] and got[v].text == f"see {v}, and {v}!" for v in values[8:])
+    assert spark.sql("select string(null) as t").select(pseudonyms.pseudonymised(F.col("t"), F.lit("k"))["text"]).first()[0] is None
 
 
 def test_pseudonyms_of_all_values_differ(spark):
     numbers = spark.range(10_000).select(F.lpad(F.col("id").cast("string"), 4, "0").alias("v"))
-    assert numbers.select(pseudonyms._digits_permuted(F.col("v"), "k", "x").alias("p")).distinct().count() == 10_000
+    assert numbers.select(pseudonyms._digits_permuted(F.col("v"), F.lit("k"), "x").alias("p")).distinct().count() == 10_000
