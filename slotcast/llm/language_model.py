@@ -196,7 +196,7 @@ def score_texts(docs: DataFrame, learnt: Column, id_column: str = "doc_id", text
     ranges = 1 << (chunks - 1).bit_length()
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"),
                        F.coalesce(learnt, F.lit(False)).alias("learnt"))
-    docs = docs.withColumn("chunk", F.pmod(F.xxhash64("id", F.length("text")), F.lit(chunks)))
+    docs = docs.withColumn("chunk", F.pmod(F.xxhash64("id", "text"), F.lit(chunks)))
 
     questions = docs.groupBy("chunk").applyInArrow(_ask(ranges), "range long, chunk long, keys binary, own binary")
     answers = staged(questions.groupBy("range").applyInArrow(

@@ -28,6 +28,26 @@ def test_scores_are_log_probabilities_of_a_bigram_model(spark, docs):
     assert language_model.score_texts(docs([]), F.lit(True)).count() == 0
 
 
+def test_scores_mix_the_three_estimates(spark, docs, monkeypatch):
+    # Fixed weights for every power of two of the count of the word before, in place of learnt ones.
+    weights = np.random.default_rng(2).dirichlet(np.ones(3), size=64)
+    monkeypatch.setattr(language_model, "learn_weights", lambda level, p, n: weights)
+    texts = ["a b a b a b c", "b a", None, "", "unseen words here", "A B\na c", "a b " * 40_000 + "c"] * 5
+    got = {r.id: r for r in language_model.score_texts(docs(texts), F.col("doc_id") % 7 != 4).collect()}
+    words = [[None, *(t or "").lower().split(), None] for t in texts]  # a text starts after an end and closes with one
+    learnt = [ws for i, ws in enumerate(words) if i % 7 != 4]
+    single = Counter(w for ws in learnt for w in ws[1:])
+    pairs = Counter(pair for ws in learnt for pair in zip(ws, ws[1:]))
+    total = sum(single.values())
+    for i, ws in enumerate(words):
+        score = 0.0
+        for before, word in zip(ws, ws[1:]):
+            a, b, c = weights[single[before].bit_length()]
+            score += math.log10(a * pairs[before, word] / max(single[before], 1) + b * single[word] / total
+                                + c / (len(single) + 1))
+        assert got[i].score == pytest.approx(score)
+
+
 def test_weights_find_the_model_that_made_the_tokens():
     draw = np.random.default_rng(0)
     p = draw.dirichlet(np.ones(50), size=3)  # three models over fifty words
