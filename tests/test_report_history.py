@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
+import uuid
 
 from pyspark.sql import functions as F
 
 from rows import history, history_row, t
-from slotcast.operators.render import render_outbox
+from slotcast.operators.render import render_outbox, with_documents
 from slotcast.operators.subscriptions import subscriptions
 from slotcast.operators.vintages import latest_vintage, newest_each_morning, restrict_days
-from slotcast.plans.documents import subscriber_report_history
+from slotcast.plans.documents import subscriber_report_history, write_mails
 from slotcast.sources.tables import Tables
 
 
@@ -45,3 +47,18 @@ def test_a_vintage_counts_until_a_morning_knows_a_newer_one(spark):
     assert sorted((r.report_date.day, r.pull_id) for r in got) == [(6, 1), (7, 3), (8, 4), (9, 4), (10, 5)]
     got = newest_each_morning(rows, dt.date(2024, 3, 7), dt.date(2024, 3, 8)).select("report_date").collect()
     assert sorted(r.report_date.day for r in got) == [7, 8]
+
+
+def test_a_document_is_stored_once_for_all_its_readers(spark, scratch):
+    # Made-up documents that don't compress, each for forty subscribers.
+    docs = spark.range(50).select(F.col("id").alias("location_id"), F.lit(dt.date(2024, 3, 10)).alias("report_date"),
+                                  F.concat(*[F.sha2(F.concat_ws(",", "id", F.lit(k)), 512) for k in range(40)]).alias("html"),
+                                  F.lit(8).cast("long").alias("slots"), F.lit(None).cast("timestamp_ntz").alias("last_retrieval"))
+    mails = spark.range(2000).select(F.col("id").alias("user_id"), (F.col("id") % 50).alias("location_id"),
+                                     F.lit(dt.date(2024, 3, 10)).alias("report_date"))
+    rows, out = with_documents(mails, docs, 2000, 1), os.path.join(scratch, uuid.uuid4().hex)
+    write_mails(rows, out)
+    got = spark.read.parquet(out)
+    assert got.count() == 2000 == got.join(docs, ["location_id", "html"]).count()
+    size = sum(os.path.getsize(f) for f in glob.glob(f"{out}/*/*.parquet"))
+    assert size < 2 * 50 * 40 * 128
