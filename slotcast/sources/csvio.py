@@ -39,14 +39,17 @@ def _options(obj, extra: dict | None = None):
 # default, empty text would be null as well.
 _NULLS = {"nullValue": "\u0000"}
 
+# A file whose text may hold line breaks is read by one task, so files are kept to about 40 MB.
+ROWS_PER_FILE = 250_000
+
 # Clean files for exchange carry no pull id.
 HISTORY_FILE = T.StructType([f for f in HISTORY.fields if f.name != "pull_id"])
 DAILY_FILE = T.StructType([f for f in DAILY.fields if f.name != "pull_id"])
 
 
 def write_clean(rows: DataFrame, path: str, columns: Sequence[str] = HISTORY_COLUMNS) -> None:
-    """Write flat rows as CSV: a header of the column names, no index, overwriting."""
-    _options(rows.select(*columns).write.mode("overwrite")).csv(path)
+    """Write flat rows as CSV files: a header of the column names, no index, overwriting."""
+    _options(rows.select(*columns).write.mode("overwrite"), {"maxRecordsPerFile": ROWS_PER_FILE}).csv(path)
 
 
 def read_clean(spark: SparkSession, path: str, schema: T.StructType = HISTORY) -> DataFrame:

@@ -223,3 +223,11 @@ def test_a_pull_that_history_already_has_adds_nothing_whatever_its_times(spark,
         append_new_pulls(spark, f"{out}/h", landed, f"{out}/q", f"{out}/decoded{run}")
         counts = read_history(spark, f"{out}/h").groupBy("pull_id").count().collect()
         assert sorted(map(tuple, counts)) == [(1, 39), (2, 40)]
+
+
+def test_clean_files_stay_small_enough_for_one_task(spark, sf0001, out, monkeypatch):
+    monkeypatch.setattr(csvio, "ROWS_PER_FILE", 500)
+    got = storage.load_history_from_csv(spark, sf0001, out)
+    want = Tables(spark, sf0001).history
+    assert _bag(got) == _bag(want)
+    assert len(glob.glob(f"{out}/clean_csv/part-*.csv")) >= want.count() / 500 > 2
