@@ -231,3 +231,11 @@ def test_clean_files_stay_small_enough_for_one_task(spark, sf0001, out, monkeypa
     want = Tables(spark, sf0001).history
     assert _bag(got) == _bag(want)
     assert len(glob.glob(f"{out}/clean_csv/part-*.csv")) >= want.count() / 500 > 2
+
+
+def test_files_without_pull_ids_stay_small_enough_for_one_task(spark, sf0001, out, monkeypatch):
+    monkeypatch.setattr(csvio, "ROWS_PER_FILE", 500)
+    got, columns = storage.load_clean_csv_without_pull_id(spark, sf0001, out), csvio.HISTORY_FILE.fieldNames()
+    want = Tables(spark, sf0001).history
+    assert _bag(got, columns) == _bag(want, columns)
+    assert len(glob.glob(f"{out}/clean_csv/part-*.csv")) >= want.count() / 500 > 2
