@@ -23,6 +23,8 @@ from slotcast.functions.time import first_morning, ntz
 
 SLOT_KEY = ["location_id", "dates"]
 ROW_KEY = ["location_id", "dates", "pull_id"]
+# Rows that a task sorts or groups at a time, about.
+ROWS_PER_TASK = 1_000_000
 
 
 def retrieved_by(history: DataFrame, as_of: dt.datetime | str | None) -> DataFrame:
@@ -109,6 +111,17 @@ def distinct_vintages(history: DataFrame) -> DataFrame:
     return history.dropDuplicates(ROW_KEY)
 
 
+def spread(history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Stored history hash-partitioned on `keys`, with about the same number of rows for each task at any size.
+
+    History compresses to a few bytes a row, so parts that are small on disk can
+    hold more rows than a task has memory for. The rows are counted first, which
+    for a stored table reads only its files' footers.
+    """
+    parts = max(history.sparkSession.sparkContext.defaultParallelism, 1 + history.count() // ROWS_PER_TASK)
+    return history.repartition(parts, *keys)
+
+
 def by_slot(history: DataFrame) -> DataFrame:
     """History hash-partitioned on the slot key.
 
@@ -116,7 +129,7 @@ def by_slot(history: DataFrame) -> DataFrame:
     the slot key, such as the row key, so the copy removal and the per-slot
     windows that follow need no further shuffle.
     """
-    return history.repartition(*SLOT_KEY)
+    return spread(history, SLOT_KEY)
 
 
 def with_newest(history: DataFrame, columns: Sequence[str]) -> DataFrame:
