@@ -7,7 +7,7 @@ import pytest
 from slotcast.operators import analytics, vintages
 from slotcast.sources.tables import Tables
 
-JOBS = [analytics.forecast_revisions]
+JOBS = [analytics.forecast_revisions, vintages.vintage_sequence]
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
