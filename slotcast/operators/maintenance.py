@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotcast.functions.time import first_morning
-from slotcast.operators.vintages import latest_vintage
+from slotcast.operators.vintages import latest_vintage, spread
 from slotcast.schemas import HISTORY_COLUMNS
 
 
@@ -29,7 +29,7 @@ def compact(history: DataFrame) -> DataFrame:
     Rows equal in pull_id and dates are copies in all columns, so comparing
     whole rows gives the same result and needs no sort.
     """
-    return history.select(*HISTORY_COLUMNS).distinct()
+    return spread(history.select(*HISTORY_COLUMNS), ["pull_id", "dates"]).distinct()
 
 
 def merge_current(current: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -57,5 +57,5 @@ def repaired(history: DataFrame, landed_rows: DataFrame) -> DataFrame:
 
     `landed_rows` is read twice, so it should come from a stored table.
     """
-    others = history.join(landed_rows.select("pull_id").distinct(), "pull_id", "left_anti")
-    return compact(others).unionByName(landed_rows.select(*HISTORY_COLUMNS))
+    others = compact(history).join(landed_rows.select("pull_id").distinct(), "pull_id", "left_anti")
+    return others.select(*HISTORY_COLUMNS).unionByName(landed_rows.select(*HISTORY_COLUMNS))

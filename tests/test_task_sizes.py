@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from slotcast.operators import analytics, vintages
+from slotcast.operators import analytics, maintenance, vintages
 from slotcast.sources.tables import Tables
 
-JOBS = [analytics.forecast_revisions, vintages.vintage_sequence]
+JOBS = [analytics.forecast_revisions, vintages.vintage_sequence, maintenance.compact]
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
