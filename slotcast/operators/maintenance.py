@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotcast.functions.time import first_morning
-from slotcast.operators.vintages import latest_vintage, spread
+from slotcast.operators.vintages import by_slot, latest_vintage, spread
 from slotcast.schemas import HISTORY_COLUMNS
 
 
@@ -48,7 +48,7 @@ def archive(history: DataFrame, hour: int = 6) -> DataFrame:
     """
     newest = Window.partitionBy("location_id", "dates", "_morning").orderBy(
         F.col("retrieval_time").desc(), F.col("pull_id").desc())
-    return (history.select(*HISTORY_COLUMNS).withColumn("_morning", first_morning("retrieval_time", hour))
+    return (by_slot(history.select(*HISTORY_COLUMNS)).withColumn("_morning", first_morning("retrieval_time", hour))
             .withColumn("_rn", F.row_number().over(newest)).where("_rn = 1").select(*HISTORY_COLUMNS))
 
 

@@ -7,7 +7,8 @@ import pytest
 from slotcast.operators import analytics, maintenance, vintages
 from slotcast.sources.tables import Tables
 
-JOBS = [analytics.forecast_revisions, vintages.vintage_sequence, maintenance.compact]
+JOBS = [analytics.forecast_revisions, vintages.vintage_sequence, maintenance.compact,
+        maintenance.archive]
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
