@@ -225,17 +225,12 @@ def test_a_pull_that_history_already_has_adds_nothing_whatever_its_times(spark,
         assert sorted(map(tuple, counts)) == [(1, 39), (2, 40)]
 
 
-def test_clean_files_stay_small_enough_for_one_task(spark, sf0001, out, monkeypatch):
-    monkeypatch.setattr(csvio, "ROWS_PER_FILE", 500)
-    got = storage.load_history_from_csv(spark, sf0001, out)
-    want = Tables(spark, sf0001).history
-    assert _bag(got) == _bag(want)
-    assert len(glob.glob(f"{out}/clean_csv/part-*.csv")) >= want.count() / 500 > 2
-
-
-def test_files_without_pull_ids_stay_small_enough_for_one_task(spark, sf0001, out, monkeypatch):
-    monkeypatch.setattr(csvio, "ROWS_PER_FILE", 500)
-    got, columns = storage.load_clean_csv_without_pull_id(spark, sf0001, out), csvio.HISTORY_FILE.fieldNames()
-    want = Tables(spark, sf0001).history
-    assert _bag(got, columns) == _bag(want, columns)
-    assert len(glob.glob(f"{out}/clean_csv/part-*.csv")) >= want.count() / 500 > 2
+@pytest.mark.parametrize("load, columns", [
+    (storage.load_history_from_csv, HISTORY_COLUMNS),
+    (storage.load_clean_csv_without_pull_id, csvio.HISTORY_FILE.fieldNames())], ids=["pull_ids", "no_pull_ids"])
+def test_clean_files_stay_small_enough_for_one_task(spark, out, monkeypatch, load, columns):
+    rows = history(spark, [history_row(k, t("2024-03-10 07:00"), t("2024-03-09 20:00"), k) for k in range(1000)])
+    rows.write.parquet(f"{out}/tables/forecast_history.parquet")
+    monkeypatch.setattr(csvio, "ROWS_PER_FILE", 50)
+    assert _bag(load(spark, f"{out}/tables", f"{out}/load"), columns) == _bag(rows, columns)
+    assert len(glob.glob(f"{out}/load/clean_csv/part-*.csv")) >= 20
