@@ -8,7 +8,9 @@ copies of one loaded row, so copies never count twice.
 The newest-per-slot selection is a ranking window filtered to the first row.
 Spark plans that as a `WindowGroupLimit` that keeps only each slot's leader
 inside every map task before the shuffle, so a location that holds a large
-share of the history does not send all its vintages to one task.
+share of the history does not send all its vintages to one task. Jobs that need
+whole rows of the whole history deal them out with `by_slot` first, as sorting a
+part of the input at once would take much more memory.
 """
 
 from __future__ import annotations

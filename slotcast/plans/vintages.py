@@ -13,17 +13,17 @@ from slotcast.sources.tables import Tables
 
 def latest_vintage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Newest vintage of every location and slot, ties to the greatest pull_id."""
-    return V.latest_vintage(Tables(spark, base_dir).history)
+    return V.latest_vintage(V.by_slot(Tables(spark, base_dir).history))
 
 
 def latest_vintage_all_ties(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every distinct pull tied at the newest retrieval time of its slot."""
-    return V.latest_vintage(Tables(spark, base_dir).history, ties="all")
+    return V.latest_vintage(V.by_slot(Tables(spark, base_dir).history), ties="all")
 
 
 def latest_vintage_as_of(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
     """Newest vintage per slot among rows retrieved by `as_of`."""
-    return V.latest_vintage(Tables(spark, base_dir).history, as_of=as_of)
+    return V.latest_vintage(V.by_slot(Tables(spark, base_dir).history), as_of=as_of)
 
 
 def max_retrieval_per_slot(spark: SparkSession, base_dir: str) -> DataFrame:
